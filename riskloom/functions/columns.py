@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The five model features, in the order the classifier consumes them.
@@ -69,26 +69,31 @@ def clamp01(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
 
 
-def round_decimal_exact(x: Column, digits: int = 4) -> Column:
-    """Round a non-negative double to ``digits`` decimals by its exact binary value.
+def round_decimal_exact(df: DataFrame, x: Column, out: str, digits: int = 4) -> DataFrame:
+    """Add ``out`` = the non-negative double ``x`` rounded to ``digits`` decimals by its exact binary value.
 
     Spark's ``round`` works on the shortest decimal text of a double, so 0.29995
     (stored just below) would round up. Here the product x * 10^digits is formed
     exactly as p + e with Dekker's splitting (1971): p is the rounded product and
     e its error. A fraction of exactly one half is then resolved by the sign of e,
-    and only a true tie rounds half to even. Pure column arithmetic, no UDF.
+    and only a true tie rounds half to even. Plain column arithmetic, staged in
+    separate projections so the optimizer does not copy ``x`` into every term.
     """
-    scale = float(10**digits)
-    p = x * F.lit(scale)
-    f = F.floor(p).cast("double")
-    c = x * F.lit(134217729.0)  # 2^27 + 1 splits a double into two 26-bit halves
-    hi = c - (c - x)
-    e = (hi * F.lit(scale) - p) + (x - hi) * F.lit(scale)
-    frac = p - f
-    up = (frac > 0.5) | (
-        (frac == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(f, F.lit(2.0)) == 1.0)))
+    scale = F.lit(float(10**digits))
+    staged = df.withColumn("_rx", x)
+    staged = staged.withColumns({"_rp": F.col("_rx") * scale, "_rc": F.col("_rx") * F.lit(134217729.0)})
+    staged = staged.withColumn("_rhi", F.col("_rc") - (F.col("_rc") - F.col("_rx")))
+    staged = staged.withColumns({
+        "_re": (F.col("_rhi") * scale - F.col("_rp")) + (F.col("_rx") - F.col("_rhi")) * scale,
+        "_rf": F.floor("_rp").cast("double"),
+    })
+    frac = F.col("_rp") - F.col("_rf")
+    e, f = F.col("_re"), F.col("_rf")
+    up = (frac > 0.5) | ((frac == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(f, F.lit(2.0)) == 1.0))))
+    rounded = F.when(F.col("_rx").isNull(), F.lit(None).cast("double")).otherwise(
+        F.when(up, f + 1.0).otherwise(f) / scale
     )
-    return F.when(x.isNull(), None).otherwise(F.when(up, f + 1.0).otherwise(f) / F.lit(scale))
+    return staged.withColumn(out, rounded).drop("_rx", "_rp", "_rc", "_rhi", "_re", "_rf")
 
 
 def decision(p: Column | str, threshold: float = 0.3) -> Column:

@@ -54,43 +54,51 @@ def payload_variant(payload: Column) -> Column:
     return F.coalesce(F.try_parse_json(payload), F.try_parse_json(F.array_join(neutral, "")))
 
 
-def _field_state(v: Column, name: str) -> tuple[Column, Column, Column]:
-    """(node, type name, present) of one top-level field."""
-    node = F.try_variant_get(v, f"$.{name}", "variant")
-    present = node.isNotNull() & ~F.is_variant_null(node)
-    return node, F.schema_of_variant(node), present
-
-
-def _numeric(v: Column, name: str, spark_type: str, whole: bool) -> tuple[Column, Column]:
-    """(typed value or NULL, present flag) of a numeric field."""
-    node, kind, present = _field_state(v, name)
-    text = F.try_variant_get(node, "$", "string")
-    as_double = (
-        F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(node, "$", "double"))
-        .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    )
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-    ok = finite & (as_double == F.floor(as_double)) if whole else finite
-    value = F.when(present & ok, as_double.try_cast(spark_type) if whole else as_double)
-    return value, present
+def _is_whole(x: Column) -> Column:
+    return x == F.floor(x)
 
 
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``parsed`` and the six typed request fields; fields that do not convert are NULL."""
+    """Add ``parsed`` and the six typed request fields; fields that do not convert are NULL.
+
+    The work is staged in separate projections (payload -> object -> field nodes
+    -> typed values) so each payload is parsed once per row rather than once per
+    field reference.
+    """
+    fields = ["client_id", *NUMERIC_FIELDS]
     v = payload_variant(F.col(payload))
-    parsed = v.isNotNull() & F.regexp_like(F.col(payload), F.lit(r"^\s*\{"))
-    obj = F.when(parsed, v)
-    cid_node, cid_kind, cid_present = _field_state(obj, "client_id")
-    cols = {
-        "parsed": F.coalesce(parsed, F.lit(False)),
-        "client_id": F.when(cid_present & (cid_kind == "STRING"), F.try_variant_get(cid_node, "$", "string")),
-        "_present_client_id": F.coalesce(cid_present, F.lit(False)),
+    staged = df.withColumn("_obj", F.when(F.regexp_like(F.col(payload), F.lit(r"^\s*\{")), v))
+    staged = staged.withColumns({f"_node_{f}": F.try_variant_get("_obj", f"$.{f}", "variant") for f in fields})
+    kinds = {}
+    for f in fields:
+        node = F.col(f"_node_{f}")
+        kinds[f"_kind_{f}"] = F.schema_of_variant(node)
+        kinds[f"_present_{f}"] = F.coalesce(node.isNotNull() & ~F.is_variant_null(node), F.lit(False))
+        kinds[f"_text_{f}"] = F.try_variant_get(node, "$", "string")
+    staged = staged.withColumns(kinds)
+    doubles = {}
+    for f in NUMERIC_FIELDS:
+        kind, text = F.col(f"_kind_{f}"), F.col(f"_text_{f}")
+        doubles[f"_double_{f}"] = (
+            F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(F.col(f"_node_{f}"), "$", "double"))
+            .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
+        )
+    staged = staged.withColumns(doubles)
+    values = {
+        "parsed": F.col("_obj").isNotNull(),
+        "client_id": F.when(
+            F.col("_present_client_id") & (F.col("_kind_client_id") == "STRING"), F.col("_text_client_id")
+        ),
     }
-    for name, (spark_type, whole) in NUMERIC_FIELDS.items():
-        value, present = _numeric(obj, name, spark_type, whole)
-        cols[name] = value
-        cols[f"_present_{name}"] = F.coalesce(present, F.lit(False))
-    return df.withColumns(cols)
+    for f, (spark_type, whole) in NUMERIC_FIELDS.items():
+        d = F.col(f"_double_{f}")
+        ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+        if whole:
+            ok = ok & _is_whole(d)
+        values[f] = F.when(F.col(f"_present_{f}") & ok, d.try_cast(spark_type) if whole else d)
+    out = staged.withColumns(values)
+    helpers = [c for c in out.columns if c.startswith(("_obj", "_node_", "_kind_", "_text_", "_double_"))]
+    return out.drop(*helpers)
 
 
 def validation_errors() -> Column:
@@ -112,9 +120,15 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_present_")])
 
 
-def interim_probability(score: Column | str = "current_bureau_score", late: Column | str = "total_late_payments") -> Column:
-    """The interim scorer: heuristic risk clamped to [0, 1], rounded to 4 decimals from its exact value."""
-    return round_decimal_exact(clamp01(heuristic_risk(score, late)), 4)
+def with_interim_probability(
+    df: DataFrame,
+    out: str = "probability_of_default",
+    score: Column | str = "current_bureau_score",
+    late: Column | str = "total_late_payments",
+) -> DataFrame:
+    """Add the interim scorer's probability: heuristic risk clamped to [0, 1], rounded to 4
+    decimals from its exact binary value (half to even only on exact ties)."""
+    return round_decimal_exact(df, clamp01(heuristic_risk(score, late)), out, 4)
 
 
 def fixed_explanation() -> Column:
@@ -126,9 +140,10 @@ def fixed_explanation() -> Column:
 
 def score_valid(valid: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Add probability_of_default, decision and explanation to validated requests."""
-    return valid.withColumn("probability_of_default", interim_probability()).withColumn(
-        "decision", decision("probability_of_default", threshold)
-    ).withColumn("explanation", fixed_explanation())
+    scored = with_interim_probability(valid)
+    return scored.withColumn("decision", decision("probability_of_default", threshold)).withColumn(
+        "explanation", fixed_explanation()
+    )
 
 
 def additive_shapley(requests: DataFrame, background: DataFrame) -> DataFrame:

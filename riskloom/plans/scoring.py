@@ -27,9 +27,12 @@ WINDOW_DAYS = 7
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per request id (its earliest delivery), parsed and validated."""
-    first = clean.first_delivery(raw)
-    return requests.validate_requests(requests.parse_requests(first))
+    """One row per request id (its earliest delivery), parsed and validated.
+
+    Parsing runs before the deduplicating window, so later filters on ``valid``
+    stop at the window instead of being pushed into (and copying) the parse.
+    """
+    return clean.first_delivery(requests.validate_requests(requests.parse_requests(raw)))
 
 
 def score_distinct(validated: DataFrame, threshold: float = requests.DECISION_THRESHOLD) -> DataFrame:
@@ -166,8 +169,8 @@ def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_decision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC send date: requests, invalid, approved, rejected and mean probability of the scored."""
-    validated = distinct_requests(_requests(spark, root))
-    p = F.when(F.col("valid"), requests.interim_probability())
+    validated = requests.with_interim_probability(distinct_requests(_requests(spark, root)), "_p")
+    p = F.when(F.col("valid"), F.col("_p"))
     d = decision(p)
     return (
         validated.select(utc_date("sent_at").alias("day"), "valid", p.alias("p"), d.alias("d"))
@@ -184,9 +187,8 @@ def daily_decision_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def heuristic_score(spark: SparkSession, root: str) -> DataFrame:
     """Interim probability and decision for every gold applicant."""
-    gold = build_gold(spark, root)
-    p = requests.interim_probability()
-    return gold.select("client_id", p.alias("probability_of_default")).withColumn(
+    gold = requests.with_interim_probability(build_gold(spark, root))
+    return gold.select("client_id", "probability_of_default").withColumn(
         "decision", decision("probability_of_default")
     )
 
@@ -222,8 +224,8 @@ def requests_from_applicants(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("avg_spend_90d") >= 0)
         & (F.col("age") >= 18)
     )
-    scored = feats.where(ok).select("client_id", requests.interim_probability().alias("probability_of_default"))
-    return scored.withColumn("decision", decision("probability_of_default"))
+    scored = requests.with_interim_probability(feats.where(ok))
+    return scored.select("client_id", "probability_of_default", decision("probability_of_default").alias("decision"))
 
 
 def latest_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,14 @@ def export(df: DataFrame, fmt: str, path: str | None = None, options: dict[str,
         writer.save()
     else:
         writer.save(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under ``work_root`` and read it back.
+
+    Cuts the lineage of a result reused by several later steps, on shared storage,
+    so a lost executor re-reads the files instead of recomputing the whole plan.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
