@@ -47,33 +47,43 @@ def long_values(df: DataFrame, features: list[str] = FEATURES, keys: list[str] |
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def drift_counts(baseline: DataFrame, current: DataFrame, group: list[str] | None = None,
-                 features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
-    """Counts per (group, feature, value) of both sides, and baseline moments per feature.
-
-    ``current`` may carry ``group`` columns (e.g. a week); the baseline has none
-    and is matched to every group of the same feature through its per-value counts.
-    """
-    group = list(group or [])
+def baseline_counts(baseline: DataFrame, features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Baseline counts per (feature, value) and per-feature size and population stddev."""
     b_long = long_values(baseline, features)
-    c_long = long_values(current, features, group)
     b_counts = b_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("nb"))
-    c_counts = c_long.groupBy(*group, "feature", "value").agg(F.count(F.lit(1)).alias("nc"))
-    b_stats = b_long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_pop("value").alias("std_b")
-    )
+    b_stats = b_long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("value").alias("std_b"))
+    return b_counts, b_stats
+
+
+def pool(b_counts: DataFrame, c_counts: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Counts of both sides per (group, feature, value); baseline counts are repeated for each group."""
+    group = list(group or [])
     if group:
         groups = c_counts.select(*group, "feature").distinct()
         b_by_group = b_counts.join(groups, "feature")
     else:
         b_by_group = b_counts
-    pooled = (
+    return (
         b_by_group.withColumn("nc", F.lit(0).cast("long"))
-        .unionByName(c_counts.withColumn("nb", F.lit(0).cast("long")))
+        .unionByName(c_counts.select(*group, "feature", "value", F.col("nc").cast("long")).withColumn(
+            "nb", F.lit(0).cast("long")))
         .groupBy(*group, "feature", "value")
         .agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"))
     )
-    return pooled, b_stats
+
+
+def drift_counts(baseline: DataFrame, current: DataFrame, group: list[str] | None = None,
+                 features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Counts per (group, feature, value) of both sides, and baseline moments per feature.
+
+    ``current`` may carry ``group`` columns (e.g. a week); the baseline has none
+    and is matched to every group of the same feature through its per-value counts.
+    """
+    group = list(group or [])
+    b_counts, b_stats = baseline_counts(baseline, features)
+    c_long = long_values(current, features, group)
+    c_counts = c_long.groupBy(*group, "feature", "value").agg(F.count(F.lit(1)).alias("nc"))
+    return pool(b_counts, c_counts, group), b_stats
 
 
 def chi_square_critical(d: Column) -> Column:
