@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.columns import FEATURES, REQUEST_FIELDS, decision, utc_date, utc_micros, utc_week_start
 from riskloom.operators import clean, requests
@@ -60,17 +59,18 @@ def log_rows(scored: DataFrame) -> DataFrame:
 def append_log(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append log rows partitioned by ``log_date``, skipping request ids already logged.
 
-    Only the partitions between the batch's first and last date are read for
-    the check (partition pruning), so the cost follows the batch, not the log.
+    An empty append first makes sure the log folder exists. Only the partitions
+    between the batch's first and last date are read for the check (partition
+    pruning), so the cost follows the batch, not the log.
     """
     bounds = rows.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
-    try:
-        existing = spark.read.parquet(path).where(F.col("log_date").between(bounds["lo"], bounds["hi"]))
-        fresh = rows.join(existing.select("request_id", "log_date"), ["request_id", "log_date"], "left_anti")
-    except AnalysisException:
-        fresh = rows
+    rows.limit(0).write.mode("append").partitionBy("log_date").parquet(path)
+    existing = spark.read.schema(rows.schema).parquet(path).where(
+        F.col("log_date").between(bounds["lo"], bounds["hi"])
+    )
+    fresh = rows.join(existing.select("request_id", "log_date"), ["request_id", "log_date"], "left_anti")
     fresh.write.mode("append").partitionBy("log_date").parquet(path)
 
 
