@@ -157,13 +157,17 @@ def recent_request_window(spark: SparkSession, root: str, as_of: dt.date = REPOR
 
 
 def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid requests per (channel, reason); a request counts under each of its reasons."""
+    """Invalid requests per (channel, reason); a request counts under each of its reasons.
+
+    Request ids are distinct after deduplication and a reason appears once per
+    request, so a plain count equals the number of distinct requests.
+    """
     validated = distinct_requests(_requests(spark, root))
     return (
         validated.where(~F.col("valid"))
         .select("channel", "request_id", F.explode("errors").alias("reason"))
         .groupBy("channel", "reason")
-        .agg(F.count_distinct("request_id").alias("requests"))
+        .agg(F.count(F.lit(1)).alias("requests"))
     )
 
 
