@@ -9,8 +9,10 @@ from riskloom.functions.columns import heuristic_risk
 from riskloom.operators.ordered import binary_separation
 from riskloom.operators.sampling import stratified_split as split_rows
 from riskloom.plans.features import build_gold
+from riskloom.sources.tables import materialize
 
 MIN_AUC = 0.72
+GATE_RUNS_TABLE = "quality_gate_runs"
 
 
 def scored_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +58,14 @@ def gate(metrics: DataFrame, min_auc: float = MIN_AUC, min_ks: float | None = No
 
 
 def quality_gate(spark: SparkSession, root: str, min_auc: float = MIN_AUC, min_ks: float | None = None) -> DataFrame:
-    """AUC and KS of the interim score on the holdout, and whether it passes the gate."""
+    """AUC and KS of the interim score on the holdout, and whether it passes the gate.
+
+    Every run, passing or not, is appended to the gate runs table; callers export
+    only when ``passed`` is true.
+    """
     gold = scored_gold(spark, root)
     holdout = split_rows(gold, "client_id", "target").where(F.col("split") == "test")
     metrics = _global(binary_separation(holdout, "s", "target")).select("auc", "ks")
-    return gate(metrics, min_auc, min_ks)
+    verdict = materialize(gate(metrics, min_auc, min_ks), "quality_gate")
+    verdict.withColumn("recorded_at", F.current_timestamp()).write.mode("append").saveAsTable(GATE_RUNS_TABLE)
+    return verdict

@@ -72,9 +72,19 @@ def bronze_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return apps.orderBy("SK_ID_CURR").limit(n)
 
 
+SILVER_REPORT_TABLE = "silver_cleaning_report"
+
+
 def silver_applications(spark: SparkSession, root: str) -> DataFrame:
-    """Typed silver applications: NaN to NULL, NULL keys dropped, one row per key."""
+    """Typed silver applications: NaN to NULL, NULL keys dropped, one row per key.
+
+    The rows read and dropped are appended to the cleaning report table.
+    """
     kept, dropped = clean.silver(read_raw(spark, root, "application_train"), "SK_ID_CURR")
+    dropped.select(
+        F.lit("application_train").alias("table_name"), "input_rows", "dropped_rows",
+        F.current_timestamp().alias("recorded_at"),
+    ).write.mode("append").saveAsTable(SILVER_REPORT_TABLE)
     return kept
 
 
