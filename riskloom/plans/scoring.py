@@ -17,7 +17,7 @@ from riskloom.operators import clean, requests
 from riskloom.operators.ordered import binary_separation
 from riskloom.operators.sampling import hash_sample
 from riskloom.plans.features import build_gold, scoring_features
-from riskloom.sources.tables import fresh_dir, read_raw
+from riskloom.sources.tables import fresh_dir, materialize, read_raw
 
 SCORED_COLUMNS = ["request_id", "client_id", "probability_of_default", "decision", "explanation"]
 LOG_COLUMNS = ["request_id", "timestamp", "log_date", "probability_of_default", *REQUEST_FIELDS]
@@ -90,8 +90,12 @@ def trailing_window(log: DataFrame, as_of: dt.date, days: int = WINDOW_DAYS) ->
 
 
 def run_scoring(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
-    """Validate, quarantine, score and log a batch of raw requests; returns the scored rows (lazy)."""
-    validated = distinct_requests(raw)
+    """Validate, quarantine, score and log a batch of raw requests; returns the scored rows.
+
+    The distinct validated requests are written once to shared storage, so the
+    quarantine, the scores and the log all read one parsed copy.
+    """
+    validated = materialize(distinct_requests(raw), "validated_requests")
     quarantine(validated, quarantine_path)
     scored = score_distinct(validated)
     append_log(spark, log_rows(scored), log_path)

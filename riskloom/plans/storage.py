@@ -15,7 +15,7 @@ from riskloom.sources.tables import RAW_SCHEMAS, export, fresh_dir, read_table,
 # Raw tables the monthly job ingests into bronze.
 BRONZE_SOURCES = ["application_train", "application_test", "installments_payments", "credit_card_balance", "bureau"]
 BRONZE_PREFIX = "bronze_"
-VERSIONS_TABLE = "bronze_versions"
+VERSIONS_TABLE = "raw_table_versions"
 
 
 def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:

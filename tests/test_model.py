@@ -71,3 +71,21 @@ def test_missing_income_gets_no_probability(spark):
     model = mdl.fit(df, 3, depth=2)
     row = mdl.predict(model, df.limit(1).withColumn("income", F.lit(None).cast("double"))).first()
     assert row["probability_of_default"] is None
+
+
+def test_isotonic_calibration_laws(spark):
+    from pyspark.ml.regression import IsotonicRegression
+
+    rng = random.Random(2)
+    rows = []
+    for i in range(400):
+        raw = round(rng.random(), 2)
+        rows.append((i, raw, 1.0 if rng.random() < raw * 0.3 else 0.0))
+    df = spark.createDataFrame(rows, "client_id long, raw_probability double, target double")
+    iso = IsotonicRegression(featuresCol="raw_probability", labelCol="target",
+                             predictionCol="calibrated_probability").fit(df)
+    out = iso.transform(df).toPandas()
+    assert abs(out["calibrated_probability"].mean() - out["target"].mean()) < 1e-9
+    ordered = out.sort_values("raw_probability")
+    assert (np.diff(ordered["calibrated_probability"].to_numpy()) >= -1e-12).all()
+    assert (out.groupby("raw_probability")["calibrated_probability"].nunique() == 1).all()
