@@ -162,3 +162,40 @@ def enrich_spend(spark: SparkSession, root: str) -> DataFrame:
 def raw_table_names() -> list[str]:
     """Names of the raw loan tables."""
     return list(RAW_SCHEMAS)
+
+
+# History tables keyed by applicant, checked for rows whose applicant has no application.
+HISTORY_TABLES = ["installments_payments", "credit_card_balance", "bureau", "previous_application",
+                  "pos_cash_balance"]
+
+
+def history_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Per history table: rows, applicants, and rows and applicants without any application.
+
+    Each history table is first reduced to a row count per applicant (partial
+    aggregation, so a hot applicant costs one row per map task); only those
+    per-applicant counts meet the application keys in an anti-join.
+    """
+    keys = (
+        read_raw(spark, root, "application_train", ["SK_ID_CURR"])
+        .unionByName(read_raw(spark, root, "application_test", ["SK_ID_CURR"]))
+        .distinct()
+    )
+    parts = []
+    for name in HISTORY_TABLES:
+        per = read_raw(spark, root, name, ["SK_ID_CURR"]).groupBy("SK_ID_CURR").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per.join(keys, "SK_ID_CURR", "left_anti")
+        totals = per.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("applicants"))
+        missing = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
+                              F.count(F.lit(1)).alias("orphan_applicants"))
+        parts.append(totals.select(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.col("applicants").cast("bigint").alias("applicants"),
+            missing.select(F.col("orphan_rows").cast("bigint")).scalar().alias("orphan_rows"),
+            missing.select(F.col("orphan_applicants").cast("bigint")).scalar().alias("orphan_applicants"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -426,6 +426,23 @@ FROM credit_card_balance
 
 FEATURE_STORE_EXPORT = GOLD_FEATURES
 
+
+def _orphans(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT h.SK_ID_CURR) AS BIGINT) AS applicants,
+       CAST(count(*) FILTER (WHERE k.SK_ID_CURR IS NULL) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT h.SK_ID_CURR) FILTER (WHERE k.SK_ID_CURR IS NULL) AS BIGINT) AS orphan_applicants
+FROM {table} h
+LEFT JOIN (SELECT SK_ID_CURR FROM application_train UNION SELECT SK_ID_CURR FROM application_test) k
+  ON h.SK_ID_CURR = k.SK_ID_CURR"""
+
+
+HISTORY_ORPHANS = "\nUNION ALL\n".join(
+    _orphans(t) for t in ["installments_payments", "credit_card_balance", "bureau", "previous_application",
+                          "pos_cash_balance"]
+)
+
 # Query name -> reference SQL.
 BY_QUERY: dict[str, str] = {
     "gold_features": GOLD_FEATURES,
@@ -462,4 +479,5 @@ BY_QUERY: dict[str, str] = {
     "bronze_ingest": BRONZE_INGEST,
     "table_overwrite": TABLE_OVERWRITE,
     "feature_store_export": FEATURE_STORE_EXPORT,
+    "history_orphans": HISTORY_ORPHANS,
 }

@@ -255,3 +255,32 @@ def concept_drift(spark: SparkSession, root: str) -> DataFrame:
     )
     sep = binary_separation(joined, "probability_of_default", "defaulted", by=["week_start"])
     return rates.join(sep.select("week_start", "auc", "ks"), "week_start", "left")
+
+
+SCORE_BANDS = 10
+
+
+def score_band_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC week and probability band (width 0.1): scored requests, their share of the week,
+    requests with an observed outcome, and the observed default rate of those.
+
+    Shows which score bands move first when the relation between score and default shifts.
+    """
+    scored = score_distinct(distinct_requests(_requests(spark, root))).select(
+        "request_id", utc_week_start("sent_at").alias("week_start"),
+        F.least(F.floor(F.col("probability_of_default") * SCORE_BANDS), F.lit(SCORE_BANDS - 1)).cast("int")
+        .alias("band"),
+    )
+    outcomes = clean.latest_outcomes(read_raw(spark, root, "loan_outcomes")).select("request_id", "defaulted")
+    joined = scored.join(outcomes, "request_id", "left")
+    per = joined.groupBy("week_start", "band").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("defaulted").alias("observed"),
+        F.avg(F.col("defaulted").cast("double")).alias("default_rate"),
+    )
+    weekly = per.groupBy("week_start").agg(F.sum("requests").alias("_week_requests"))
+    return per.join(weekly, "week_start").select(
+        "week_start", "band", "requests",
+        (F.col("requests") / F.col("_week_requests")).alias("request_share"),
+        "observed", "default_rate",
+    )

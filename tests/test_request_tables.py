@@ -108,3 +108,32 @@ def test_prediction_log_has_each_request_once(spark, data_dir, expected):
     log = scoring.prediction_log_append(spark, os.path.join(data_dir, "sf0.01")).collect()
     ids = [r["request_id"] for r in log]
     assert len(ids) == len(set(ids)) == sum(1 for v in expected.values() if not v["errors"])
+
+
+def test_score_band_outcomes(spark, data_dir, expected):
+    import datetime as dt
+
+    path = os.path.join(data_dir, "sf0.01", "loan_outcomes.parquet")
+    latest = {}
+    for rid, oid, observed, defaulted in duckdb.connect().execute(
+            f"SELECT request_id, outcome_id, observed_at, defaulted FROM read_parquet('{path}')").fetchall():
+        if rid not in latest or (observed, oid) > latest[rid][0]:
+            latest[rid] = ((observed, oid), defaulted)
+    want = {}
+    for rid, v in expected.items():
+        if v["errors"]:
+            continue
+        day = v["sent"].astimezone(dt.timezone.utc).date()
+        week = day - dt.timedelta(days=day.weekday())
+        band = min(int(math.floor(v["prob"] * 10)), 9)
+        cell = want.setdefault((week, band), [0, []])
+        cell[0] += 1
+        if rid in latest:
+            cell[1].append(latest[rid][1])
+    got = scoring.score_band_outcomes(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, labels = want[(r["week_start"], r["band"])]
+        assert r["requests"] == n and r["observed"] == len(labels)
+        if labels:
+            assert math.isclose(r["default_rate"], sum(labels) / len(labels), rel_tol=1e-12)
