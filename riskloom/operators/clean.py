@@ -39,20 +39,41 @@ def pseudonymize(df: DataFrame, hash_cols: dict[str, str], salt: str, drop: list
     return out.drop(*hash_cols.keys(), *(drop or []))
 
 
-def first_delivery(requests: DataFrame) -> DataFrame:
-    """One row per request id: the earliest received delivery, with the number of deliveries.
+def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
+    """One row per distinct row of ``df`` with the number of copies.
 
-    Rows equal in (request_id, received_at) are copies, so ties are identical.
+    A hash aggregate with partial (map-side) aggregation, so a large group of
+    identical retries is reduced to one row per map task before any shuffle.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def earliest_per_request(df: DataFrame, copies: str = "_copies") -> DataFrame:
+    """One row per request id: the earliest received delivery, and ``deliveries`` = all copies of all deliveries.
+
+    ``df`` holds distinct deliveries with their copy counts (see ``collapse_copies``),
+    so each window partition has one row per distinct delivery of a request.
     """
     w = Window.partitionBy("request_id").orderBy("received_at", "sent_at", "channel", "payload")
     return (
-        requests.select("*", F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(
-            Window.partitionBy("request_id")).alias("deliveries"))
+        df.select(
+            "*",
+            F.row_number().over(w).alias("_rn"),
+            F.sum(copies).over(Window.partitionBy("request_id")).alias("deliveries"),
+        )
         .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .drop("_rn", copies)
     )
 
 
+def first_delivery(requests: DataFrame) -> DataFrame:
+    """One row per request id: the earliest received delivery, with the number of deliveries.
+
+    Rows equal in (request_id, received_at) are copies, so ties are identical.
+    """
+    return earliest_per_request(collapse_copies(requests))
+
+
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     """One row per request id: the latest observed outcome (ties to the larger outcome id) and restatements."""
     w = Window.partitionBy("request_id").orderBy(F.col("observed_at").desc(), F.col("outcome_id").desc())

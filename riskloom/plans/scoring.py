@@ -28,10 +28,12 @@ WINDOW_DAYS = 7
 def distinct_requests(raw: DataFrame) -> DataFrame:
     """One row per request id (its earliest delivery), parsed and validated.
 
-    Parsing runs before the deduplicating window, so later filters on ``valid``
+    Exact copies are collapsed first (map-side), parsing runs on distinct
+    deliveries before the deduplicating window, so later filters on ``valid``
     stop at the window instead of being pushed into (and copying) the parse.
     """
-    return clean.first_delivery(requests.validate_requests(requests.parse_requests(raw)))
+    distinct = clean.collapse_copies(raw)
+    return clean.earliest_per_request(requests.validate_requests(requests.parse_requests(distinct)))
 
 
 def score_distinct(validated: DataFrame, threshold: float = requests.DECISION_THRESHOLD) -> DataFrame:
