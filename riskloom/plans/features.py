@@ -7,7 +7,6 @@ and returns a DataFrame; only the columns a job needs are scanned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import enrich
 from riskloom.operators import features as feat
@@ -76,11 +75,6 @@ def schema_parity(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(diff, "column_name string, side string")
 
 
-def exact_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows with income capped at the exact interpolated 99th percentile."""
-    return build_gold(spark, root, exact=True)
-
-
 def enriched_gold_features(spark: SparkSession, root: str) -> DataFrame:
     """Gold widened with bureau, bureau history, previous application and point-of-sale aggregates.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import clean, enrich, profile
 from riskloom.operators.features import late_payments, recent_spend
 from riskloom.plans.features import APP_COLUMNS, CARD_COLUMNS, PAYMENT_COLUMNS
-from riskloom.sources.tables import RAW_SCHEMAS, read_raw
+from riskloom.sources.tables import read_raw
 
 PREVIEW_COLUMNS = ["SK_ID_CURR", "TARGET", "FULL_NAME", "AMT_INCOME_TOTAL", "DAYS_BIRTH"]
 # Salt for the pseudonymized copy; a deployment passes its own secret.
@@ -159,16 +159,6 @@ def enrich_spend(spark: SparkSession, root: str) -> DataFrame:
     return recent_spend(read_raw(spark, root, "credit_card_balance", CARD_COLUMNS))
 
 
-def raw_table_names() -> list[str]:
-    """Names of the raw loan tables."""
-    return list(RAW_SCHEMAS)
-
-
-# History tables keyed by applicant, checked for rows whose applicant has no application.
-HISTORY_TABLES = ["installments_payments", "credit_card_balance", "bureau", "previous_application",
-                  "pos_cash_balance"]
-
-
 def history_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Per history table: rows, applicants, and rows and applicants without any application.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 # Declared schemas of the raw loan tables, as the jobs receive them.
 RAW_SCHEMAS: dict[str, str] = {
@@ -46,11 +45,6 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 
-def schema_of(name: str) -> T.StructType:
-    """The declared ``StructType`` of a raw table."""
-    return T._parse_datatype_string(RAW_SCHEMAS[name])
-
-
 def table_path(root: str, name: str) -> str:
     """Location of a raw table stored as Parquet under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
