@@ -159,6 +159,11 @@ def enrich_spend(spark: SparkSession, root: str) -> DataFrame:
     return recent_spend(read_raw(spark, root, "credit_card_balance", CARD_COLUMNS))
 
 
+# History tables keyed by applicant, checked for rows whose applicant has no application.
+HISTORY_TABLES = ["installments_payments", "credit_card_balance", "bureau", "previous_application",
+                  "pos_cash_balance"]
+
+
 def history_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Per history table: rows, applicants, and rows and applicants without any application.
 
