@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import FEATURES, utc_week_start
@@ -25,9 +25,11 @@ REPORT_ROOT = "reports"
 ALERT_THRESHOLD = 0.5
 
 
-def income_cap(spark: SparkSession, root: str):
-    """The baseline's income cap as a scalar column."""
-    return exact_income_cap(read_raw(spark, root, "application_train", ["AMT_INCOME_TOTAL"])).scalar()
+def income_cap(spark: SparkSession, root: str) -> Column:
+    """The baseline's income cap (exact 99th percentile), computed once, written as a one-row
+    table and returned as a scalar column for both sides of a comparison."""
+    cap = exact_income_cap(read_raw(spark, root, "application_train", ["AMT_INCOME_TOTAL"]))
+    return materialize(cap, "income_cap").select("income_cap").scalar()
 
 
 def capped(current: DataFrame, cap) -> DataFrame:
@@ -37,9 +39,10 @@ def capped(current: DataFrame, cap) -> DataFrame:
 
 def sides(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> tuple[DataFrame, DataFrame]:
     """(baseline, current window) feature rows, each materialized once."""
-    base = materialize(scoring.baseline(spark, root), "drift_baseline")
+    cap = income_cap(spark, root)
+    base = materialize(scoring.baseline(spark, root, cap=cap), "drift_baseline")
     window = scoring.trailing_window(scoring.scored_log(spark, root), as_of)
-    current = materialize(capped(window, income_cap(spark, root)).select("request_id", *FEATURES), "drift_current")
+    current = materialize(capped(window, cap).select("request_id", *FEATURES), "drift_current")
     return base, current
 
 
@@ -138,9 +141,10 @@ def drift_alert(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) ->
 
 def weekly_drift_history(spark: SparkSession, root: str) -> DataFrame:
     """Auto-method drift of every UTC week of valid requests against the baseline, per feature."""
-    base = materialize(scoring.baseline(spark, root), "drift_baseline")
+    cap = income_cap(spark, root)
+    base = materialize(scoring.baseline(spark, root, cap=cap), "drift_baseline")
     valid = scoring.distinct_requests(read_raw(spark, root, "credit_requests")).where("valid")
-    weekly = capped(valid, income_cap(spark, root)).withColumn("week_start", utc_week_start("sent_at"))
+    weekly = capped(valid, cap).withColumn("week_start", utc_week_start("sent_at"))
     current = materialize(weekly.select("week_start", *FEATURES), "drift_weeks")
     tests = drift.column_drift(base, current, group=["week_start"])
     return tests.select("week_start", "feature", "method", "current_rows", "statistic", "drifted")

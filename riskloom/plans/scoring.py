@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import FEATURES, REQUEST_FIELDS, decision, utc_date, utc_micros, utc_week_start
 from riskloom.operators import clean, requests
 from riskloom.operators.ordered import binary_separation
 from riskloom.operators.sampling import hash_sample
-from riskloom.plans.features import build_gold, scoring_features
+from riskloom.operators.features import applicant_features
+from riskloom.plans.features import build_gold, gold_inputs, scoring_features
 from riskloom.sources.tables import fresh_dir, materialize, read_raw
 
 SCORED_COLUMNS = ["request_id", "client_id", "probability_of_default", "decision", "explanation"]
@@ -203,9 +204,16 @@ def heuristic_score(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def baseline(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """The drift baseline: hash-sampled gold rows, income capped at the exact 99th percentile."""
-    gold = build_gold(spark, root, exact=True)
+def baseline(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42,
+             cap: Column | None = None) -> DataFrame:
+    """The drift baseline: hash-sampled gold rows, income capped at the exact 99th percentile.
+
+    ``cap`` may pass that percentile in as a scalar column already computed by the caller.
+    """
+    if cap is None:
+        gold = build_gold(spark, root, exact=True)
+    else:
+        gold = applicant_features(*gold_inputs(spark, root), cap)
     return hash_sample(gold, "client_id", fraction, seed).select("client_id", *FEATURES)
 
 
