@@ -130,40 +130,59 @@ def income_quantiles(apps: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99))
 
 
 def data_profile(apps: DataFrame, installments: DataFrame, cards: DataFrame) -> DataFrame:
-    """All profile figures as (metric, value) rows."""
-    rate = default_rate(apps)
-    num = numeric_profile(apps, exact=True).where(F.col("feature").isin("income", "age"))
-    num_rows = num.select(
-        F.explode(
-            F.array(
-                F.struct(F.concat("feature", F.lit("_min")).alias("metric"), F.col("min_value").alias("value")),
-                F.struct(F.concat("feature", F.lit("_median")).alias("metric"), F.col("median_value").alias("value")),
-                F.struct(F.concat("feature", F.lit("_max")).alias("metric"), F.col("max_value").alias("value")),
-            )
-        ).alias("m")
-    ).select("m.*")
-    nulls = (
-        null_profile(apps.select("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "AMT_INCOME_TOTAL"))
-        .select(F.concat(F.lit("missing_pct_"), "column_name").alias("metric"), F.col("missing_pct").alias("value"))
+    """All profile figures as (metric, value) rows.
+
+    The four value series (income, fractional age, payment delay, recent card
+    balance) are stacked so that their exact medians come from one grouped pass
+    and their ranges from one aggregate; counts and shares are single aggregates.
+    """
+    series = (
+        apps.select(F.lit("income").alias("series"), nan_to_null("AMT_INCOME_TOTAL").alias("value"))
+        .unionByName(apps.select(F.lit("age").alias("series"), (F.col("DAYS_BIRTH") / F.lit(-365.0)).alias("value")))
+        .unionByName(installments.select(
+            F.lit("delay").alias("series"), days_late("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT").alias("value")))
+        .unionByName(cards.where(F.col("MONTHS_BALANCE") >= -RECENT_MONTHS).select(
+            F.lit("balance_recent").alias("series"), nan_to_null("AMT_BALANCE").alias("value")))
+        .where(F.col("value").isNotNull())
     )
-    late = lateness_profile(installments)
-    cardp = balance_window_profile(cards)
-
-    def one(df: DataFrame, col: str) -> Column:
-        return df.select(F.col(col).cast("double")).scalar()
-
-    singles = rate.select(
-        F.col("applications").cast("double").alias("applications"),
-        F.col("default_rate").cast("double").alias("default_rate"),
-        one(late, "late_share").alias("late_share"),
-        one(late, "min_delay").alias("delay_min"),
-        one(late, "median_delay").alias("delay_median"),
-        one(late, "max_delay").alias("delay_max"),
-        one(cardp, "total_rows").alias("card_rows"),
-        one(cardp, "window_rows").alias("card_rows_recent"),
-        one(cardp, "median_balance").alias("balance_recent_median"),
-        one(cardp, "max_balance").alias("balance_recent_max"),
+    medians = exact_quantiles(series, "value", [0.5], by=["series"]).select(
+        "series", F.col("value").alias("median")
     )
-    names = [c for c in singles.columns]
-    singles_long = singles.unpivot([], names, "metric", "value")
-    return singles_long.unionByName(num_rows).unionByName(nulls)
+    ranges = series.groupBy("series").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    stats = ranges.join(medians, "series", "left")
+    trunc_age = F.when(F.col("series") == "age", F.col("v").cast("long").cast("double")).otherwise(F.col("v"))
+    figures = stats.select(
+        "series",
+        F.inline(F.array(
+            F.struct(F.lit("min").alias("stat"), F.col("min").alias("v")),
+            F.struct(F.lit("median").alias("stat"), F.col("median").alias("v")),
+            F.struct(F.lit("max").alias("stat"), F.col("max").alias("v")),
+        )),
+    ).where(~((F.col("series") == "balance_recent") & (F.col("stat") == "min")))
+    figures = figures.select(
+        F.when(F.col("series") == "balance_recent", F.concat(F.lit("balance_recent_"), "stat"))
+        .when(F.col("series") == "delay", F.concat(F.lit("delay_"), "stat"))
+        .otherwise(F.concat("series", F.lit("_"), "stat")).alias("metric"),
+        trunc_age.alias("value"),
+    )
+    app_stats = apps.agg(
+        F.count(F.lit(1)).cast("double").alias("applications"),
+        F.avg(F.col("TARGET").cast("double")).alias("default_rate"),
+        *[percent_one_decimal(
+            F.count_if(F.col(c).isNull() | F.isnan(c)), F.count(F.lit(1))).alias(f"missing_pct_{c}")
+          for c in ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "AMT_INCOME_TOTAL"]],
+    )
+    late = days_late("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT") > 30
+    pay_stats = installments.agg(
+        F.try_divide(F.count_if(late).cast("double"), F.count(F.lit(1))).alias("late_share")
+    )
+    card_stats = cards.agg(
+        F.count(F.lit(1)).cast("double").alias("card_rows"),
+        F.count_if(F.col("MONTHS_BALANCE") >= -RECENT_MONTHS).cast("double").alias("card_rows_recent"),
+    )
+    singles = (
+        app_stats.unpivot([], app_stats.columns, "metric", "value")
+        .unionByName(pay_stats.unpivot([], pay_stats.columns, "metric", "value"))
+        .unionByName(card_stats.unpivot([], card_stats.columns, "metric", "value"))
+    )
+    return singles.unionByName(figures)

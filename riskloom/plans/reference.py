@@ -443,6 +443,45 @@ HISTORY_ORPHANS = "\nUNION ALL\n".join(
                           "pos_cash_balance"]
 )
 
+def _missing_metric(col: str) -> str:
+    return (f"SELECT 'missing_pct_{col}', floor((2000 * count(*) FILTER (WHERE {col} IS NULL OR isnan({col})) "
+            f"+ count(*)) / (2.0 * count(*))) / 10.0 FROM application_train")
+
+
+DATA_PROFILE = "WITH" + ",".join([_CLEAN_APPS, _PROFILE_LONG]) + """,
+num AS (
+  SELECT feature, min(value) AS mn, quantile_cont(value, 0.5) AS md, max(value) AS mx FROM long GROUP BY feature
+),
+d AS (
+  SELECT (CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END)
+         - (CASE WHEN isnan(DAYS_INSTALMENT) THEN NULL ELSE DAYS_INSTALMENT END) AS delay
+  FROM installments_payments
+),
+c AS (
+  SELECT MONTHS_BALANCE >= -3 AS inside, CASE WHEN isnan(AMT_BALANCE) THEN NULL ELSE AMT_BALANCE END AS balance
+  FROM credit_card_balance
+)
+SELECT 'applications' AS metric, CAST(count(*) AS DOUBLE) AS value FROM application_train
+UNION ALL SELECT 'default_rate', avg(CAST(TARGET AS DOUBLE)) FROM application_train
+UNION ALL SELECT 'income_min', mn FROM num WHERE feature = 'income'
+UNION ALL SELECT 'income_median', md FROM num WHERE feature = 'income'
+UNION ALL SELECT 'income_max', mx FROM num WHERE feature = 'income'
+UNION ALL SELECT 'age_min', trunc(mn) FROM num WHERE feature = 'age'
+UNION ALL SELECT 'age_median', trunc(md) FROM num WHERE feature = 'age'
+UNION ALL SELECT 'age_max', trunc(mx) FROM num WHERE feature = 'age'
+UNION ALL """ + "\nUNION ALL ".join(_missing_metric(c) for c in
+                                    ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "AMT_INCOME_TOTAL"]) + """
+UNION ALL SELECT 'late_share', CAST(count(*) FILTER (WHERE delay > 30) AS DOUBLE) / count(*) FROM d
+UNION ALL SELECT 'delay_min', min(delay) FROM d
+UNION ALL SELECT 'delay_median', quantile_cont(delay, 0.5) FROM d
+UNION ALL SELECT 'delay_max', max(delay) FROM d
+UNION ALL SELECT 'card_rows', CAST(count(*) AS DOUBLE) FROM c
+UNION ALL SELECT 'card_rows_recent', CAST(count(*) FILTER (WHERE inside) AS DOUBLE) FROM c
+UNION ALL SELECT 'balance_recent_median', quantile_cont(balance, 0.5) FILTER (WHERE inside) FROM c
+UNION ALL SELECT 'balance_recent_max', max(balance) FILTER (WHERE inside) FROM c
+"""
+
+
 # Query name -> reference SQL.
 BY_QUERY: dict[str, str] = {
     "gold_features": GOLD_FEATURES,
@@ -480,4 +519,5 @@ BY_QUERY: dict[str, str] = {
     "table_overwrite": TABLE_OVERWRITE,
     "feature_store_export": FEATURE_STORE_EXPORT,
     "history_orphans": HISTORY_ORPHANS,
+    "data_profile": DATA_PROFILE,
 }
