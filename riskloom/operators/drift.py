@@ -59,8 +59,10 @@ def pool(b_counts: DataFrame, c_counts: DataFrame, group: list[str] | None = Non
     """Counts of both sides per (group, feature, value); baseline counts are repeated for each group."""
     group = list(group or [])
     if group:
+        # (group, feature) pairs: bounded by groups x features, broadcast so the baseline
+        # counts are repeated where they lie instead of being shuffled on five feature keys.
         groups = c_counts.select(*group, "feature").distinct()
-        b_by_group = b_counts.join(groups, "feature")
+        b_by_group = b_counts.join(F.broadcast(groups), "feature")
     else:
         b_by_group = b_counts
     return (
@@ -105,7 +107,7 @@ def drift_tests(pooled: DataFrame, b_stats: DataFrame, group: list[str] | None =
         F.sum("nb").alias("n"), F.sum("nc").alias("m"), F.count(F.lit(1)).alias("d"),
         F.min("value").alias("_v1"),
     )
-    per = cum.join(totals, by)
+    per = cum.join(F.broadcast(totals), by)  # one row per (group, feature)
     n, m = F.col("n"), F.col("m")
     div = F.try_divide
     fb = div(F.col("cum_nb"), n)
