@@ -155,7 +155,7 @@ def schema_diff(df: DataFrame, expected: set[str] = EXPECTED_GOLD_NAMES) -> list
 
 
 class SchemaMismatch(ValueError):
-    """Raised before a write when a table's column names differ from the contract."""
+    """Raised before a write when a table's column names differ from the request schema plus the label."""
 
 
 def require_schema(df: DataFrame, expected: set[str] = EXPECTED_GOLD_NAMES) -> DataFrame:
