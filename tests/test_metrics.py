@@ -78,3 +78,25 @@ def test_quantiles(spark):
         assert abs(got[q] - float(np.quantile(clean, q))) < 1e-9
     near = nearest_rank_quantiles(df, "x", [0.5]).first()
     assert near["value"] == sorted(clean)[3] and near["n_values"] == 8
+
+
+def test_grouped_quantiles_match_numpy(spark):
+    rng = random.Random(13)
+    rows = []
+    for g in range(6):
+        n = rng.randint(1, 700)
+        for _ in range(n):
+            v = rng.choice([float(rng.randint(0, 30)), rng.gauss(0, 1e5), None, float("nan")])
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g int, x double")
+    qs = [0.0, 0.01, 0.5, 0.99, 1.0]
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "x", qs, by=["g"]).collect()}
+    near = {(r["g"], r["q"]): r["value"] for r in nearest_rank_quantiles(df, "x", qs, by=["g"]).collect()}
+    for g in range(6):
+        clean = sorted(v for gg, v in rows if gg == g and v is not None and v == v)
+        if not clean:
+            continue
+        for q in qs:
+            assert abs(got[(g, q)] - float(np.quantile(clean, q))) <= 1e-9 * max(1.0, abs(got[(g, q)]))
+            pos = min(max(int(np.floor(q * len(clean) + 0.5)), 1), len(clean))
+            assert near[(g, q)] == clean[pos - 1]
