@@ -103,5 +103,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     so a lost executor re-reads the files instead of recomputing the whole plan.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
