@@ -93,7 +93,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = keyed_text(docs).withColumns({"order": F.coalesce("doc_id", F.lit(-(1 << 63))), "tie": F.xxhash64("text")})
     shares = F.array(*[F.lit(i / parts) for i in range(1, parts)]) if parts > 1 else F.array(F.lit(0.5))
-    cuts = rows.agg(F.percentile_approx("order", shares).alias("cuts")).first()["cuts"] or []
+    cuts = rows.agg(F.percentile_approx("order", shares).alias("cuts")).first()["cuts"] or [0]
     splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
     rows = rows.withColumn("value", F.col("order").cast("double"))
     rows = Bucketizer(splits=splits, inputCol="value", outputCol="part").transform(rows).drop("value")
