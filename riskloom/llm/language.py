@@ -54,8 +54,9 @@ class Pieces:
     """Probabilities of pieces in each language: ``table[piece]`` has one per language."""
 
     def __init__(self, table: dict[str, tuple[float, ...]], languages: int):
-        self.table, self.languages = table, languages
-        self.longest = max(map(len, table), default=1)
+        self.languages = languages
+        # Every ending of a piece has an entry, empty if it is no piece, so a search knows when to stop.
+        self.endings = {piece[i:]: () for piece in table for i in range(len(piece))} | table
         self.scores = Remembered(lambda word: np.array(self.log_likelihood(word), "<f8").tobytes())
 
     def forward(self, marked: str) -> tuple[list[list[float]], list[float]]:
@@ -63,8 +64,10 @@ class Pieces:
         sums, scales = [[1.0] * self.languages], [0.0]
         for end in range(1, len(marked) + 1):
             total = [UNCOVERED * p for p in sums[end - 1]]
-            for start in range(max(0, end - self.longest), end):
-                chances = self.table.get(marked[start:end])
+            for start in range(end - 1, -1, -1):
+                chances = self.endings.get(marked[start:end])
+                if chances is None:
+                    break
                 if chances:
                     before = sums[start]
                     if scales[start] != scales[end - 1]:
