@@ -45,13 +45,22 @@ DECISION_THRESHOLD = 0.3
 
 
 def payload_variant(payload: Column) -> Column:
-    """The payload as VARIANT, NULL when it is not JSON (bare NaN / Infinity tolerated)."""
+    """The payload as VARIANT, NULL when it is not one JSON value (bare NaN / Infinity tolerated).
+
+    The parser stops after the first value, so the payload is parsed as the first of two elements:
+    only if the second is its own digest did nothing else follow.
+    """
     tokens = F.regexp_extract_all(payload, F.lit(_JSON_TOKENS), 0)
     neutral = F.transform(
         tokens,
         lambda t: F.when(F.startswith(t, F.lit('"')), t).otherwise(F.regexp_replace(t, _NON_FINITE, "{}")),
     )
-    return F.coalesce(F.try_parse_json(payload), F.try_parse_json(F.array_join(neutral, "")))
+    return F.coalesce(_only_value(payload, F.md5(payload)), _only_value(F.array_join(neutral, ""), F.md5(payload)))
+
+
+def _only_value(text: Column, digest: Column) -> Column:
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _is_whole(x: Column) -> Column:
@@ -66,6 +75,8 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     field reference.
     """
     fields = ["client_id", *NUMERIC_FIELDS]
+    # Of a repeated key the last value counts, as in most JSON readers.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = payload_variant(F.col(payload))
     staged = df.withColumn("_obj", F.when(F.regexp_like(F.col(payload), F.lit(r"^\s*\{")), v))
     staged = staged.withColumns({f"_node_{f}": F.try_variant_get("_obj", f"$.{f}", "variant") for f in fields})

@@ -9,7 +9,7 @@ from riskloom.functions.columns import heuristic_risk
 from riskloom.operators.ordered import binary_separation
 from riskloom.operators.sampling import stratified_split as split_rows
 from riskloom.plans.features import build_gold
-from riskloom.sources.tables import materialize
+from riskloom.sources.tables import append_table, materialize
 
 MIN_AUC = 0.72
 GATE_RUNS_TABLE = "quality_gate_runs"
@@ -67,5 +67,5 @@ def quality_gate(spark: SparkSession, root: str, min_auc: float = MIN_AUC, min_k
     holdout = split_rows(gold, "client_id", "target").where(F.col("split") == "test")
     metrics = _global(binary_separation(holdout, "s", "target")).select("auc", "ks")
     verdict = materialize(gate(metrics, min_auc, min_ks), "quality_gate")
-    verdict.withColumn("recorded_at", F.current_timestamp()).write.mode("append").saveAsTable(GATE_RUNS_TABLE)
+    append_table(verdict.withColumn("recorded_at", F.current_timestamp()), GATE_RUNS_TABLE)
     return verdict

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import clean, enrich, profile
 from riskloom.operators.features import late_payments, recent_spend
 from riskloom.plans.features import APP_COLUMNS, CARD_COLUMNS, PAYMENT_COLUMNS
-from riskloom.sources.tables import read_raw
+from riskloom.sources.tables import append_table, read_raw
 
 PREVIEW_COLUMNS = ["SK_ID_CURR", "TARGET", "FULL_NAME", "AMT_INCOME_TOTAL", "DAYS_BIRTH"]
 # Salt for the pseudonymized copy; a deployment passes its own secret.
@@ -81,10 +81,10 @@ def silver_applications(spark: SparkSession, root: str) -> DataFrame:
     The rows read and dropped are appended to the cleaning report table.
     """
     kept, dropped = clean.silver(read_raw(spark, root, "application_train"), "SK_ID_CURR")
-    dropped.select(
+    append_table(dropped.select(
         F.lit("application_train").alias("table_name"), "input_rows", "dropped_rows",
         F.current_timestamp().alias("recorded_at"),
-    ).write.mode("append").saveAsTable(SILVER_REPORT_TABLE)
+    ), SILVER_REPORT_TABLE)
     return kept
 
 

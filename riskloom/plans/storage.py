@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.features import require_schema
 from riskloom.plans.features import build_gold
 from riskloom.sources.files import fingerprint, fingerprint_aggregates, fingerprint_text
-from riskloom.sources.tables import RAW_SCHEMAS, export, fresh_dir, read_table, table_path, write_table
+from riskloom.sources.tables import RAW_SCHEMAS, append_table, export, fresh_dir, read_table, table_path, write_table
 
 # Raw tables the monthly job ingests into bronze.
 BRONZE_SOURCES = ["application_train", "application_test", "installments_payments", "credit_card_balance", "bureau"]
@@ -42,11 +42,11 @@ def ingest(spark: SparkSession, root: str, tables: list[str] = BRONZE_SOURCES,
                          str(got["_hi"]), str(got["_lo"])))
     ver = spark.createDataFrame(versions, "table_name string, row_count bigint, columns string, schema string, "
                                           "hi string, lo string")
-    ver.select(
+    append_table(ver.select(
         "table_name", "row_count", "columns",
-        fingerprint_text("", F.col("row_count"), F.col("hi"), F.col("lo")).alias("content_hash"),
+        fingerprint_text(F.col("schema"), F.col("row_count"), F.col("hi"), F.col("lo")).alias("content_hash"),
         F.current_timestamp().alias("recorded_at"),
-    ).write.mode("append").saveAsTable(VERSIONS_TABLE)
+    ), VERSIONS_TABLE)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

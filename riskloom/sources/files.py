@@ -38,7 +38,7 @@ def fingerprint_aggregates(df: DataFrame) -> list:
     ]
 
 
-def fingerprint_text(schema_text: str, row_count: Column, hi: Column, lo: Column) -> Column:
+def fingerprint_text(schema_text: str | Column, row_count: Column, hi: Column, lo: Column) -> Column:
     """SHA-256 hex of the schema and the three order-independent sums."""
     return F.sha2(F.concat_ws(":", F.lit(schema_text), row_count.cast("string"), hi.cast("string"),
                               lo.cast("string")), 256)

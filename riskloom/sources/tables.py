@@ -74,14 +74,35 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse(spark: SparkSession) -> str:
+    """Folder of the session's catalog tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace a catalog table with ``df``; a rerun never duplicates rows."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Replace a catalog table with ``df``; a rerun never duplicates rows.
+
+    Each version goes to a folder of its own, to which the table then points. So a session
+    whose catalog has forgotten the table can replace it, and a failed write changes nothing.
+    """
+    location = f"{warehouse(df.sparkSession)}/_versions/{name.lower()}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(fmt).mode("overwrite").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
 
 
+def append_table(df: DataFrame, name: str) -> None:
+    """Add rows to a catalog table at a fixed place; rows of earlier sessions stay, also where the catalog has lost the table."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.write.mode("append").saveAsTable(name)
+        return
+    location = f"{warehouse(spark)}/{name.lower()}"
+    df.write.mode("append").parquet(location)
+    spark.catalog.createTable(name, path=location, source="parquet")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name."""
     return spark.table(name)

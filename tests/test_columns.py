@@ -31,9 +31,9 @@ def _score(spark, score, late):
 
 
 def test_interim_scorer_cases(spark):
-    assert _score(spark, 0.72, 0) == (0.14, "APPROVED")
-    assert _score(spark, 0.95, 0) == (0.025, "APPROVED")
-    assert _score(spark, 0.10, 8) == (0.65, "REJECTED")
+    assert _score(spark, 0.6, 2) == (0.25, "APPROVED")
+    assert _score(spark, 0.8, 0) == (0.1, "APPROVED")
+    assert _score(spark, 0.2, 4) == (0.5, "REJECTED")
     assert _score(spark, 0.4, 0) == (0.3, "REJECTED")
     assert _score(spark, 0.4001, 0) == (0.2999, "APPROVED")
     assert _score(spark, 0.4501, 1) == (0.3, "REJECTED")
