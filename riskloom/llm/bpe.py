@@ -77,7 +77,7 @@ class Merges:
         self.pairs: dict[int, bool] = {}
         self.tokens = {form: token for token, form in enumerate(self.form) if form and self.reachable(token)}
         self.longest = max(map(len, self.tokens))
-        self.prefixes: dict[str, tuple[int, int]] = {}
+        self.prefixes: dict[str, tuple[int, bytes]] = {}
         self.automaton = ahocorasick.Automaton()
         for form, token in self.tokens.items():
             self.automaton.add_word(form, token)
@@ -134,26 +134,37 @@ class Merges:
                 at -= self.length[tokens.pop()]
         return tokens
 
-    def prefix_counts(self, symbols: str) -> list[int]:
+    def prefix_counts(self, symbols: str) -> bytes | list[int]:
         """Number of tokens of every prefix of one piece, the empty one included.
 
-        Pieces share their beginnings, so the last token and the count of a short prefix are kept.
+        Pieces share their beginnings, so the last token and the counts of a short prefix are
+        kept, and only what follows the longest known one is worked out.
         """
-        last, count, known = [-1], [0], self.prefixes
-        for end in range(1, len(symbols) + 1):
-            state = known.get(symbols[:end]) if end <= REMEMBERED_LENGTH else None
-            if state is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = self.tokens.get(symbols[start:end])
-                    if token is not None and (not start or self.compatible(last[start], token)):
-                        break
-                state = token, count[start] + 1
-                if end <= REMEMBERED_LENGTH:
-                    if len(known) >= REMEMBERED_PIECES:
-                        known.clear()
-                    known[symbols[:end]] = state
-            last.append(state[0])
-            count.append(state[1])
+        known, head = self.prefixes, symbols[:REMEMBERED_LENGTH]
+        if len(known) >= REMEMBERED_PIECES:
+            known.clear()
+        known[""] = -1, b"\0"
+        found = len(head)
+        while head[:found] not in known:
+            found -= 1
+        counts = known[head[:found]][1]
+        for end in range(found + 1, len(head) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = self.tokens.get(head[start:end])
+                if token is not None and (not start or self.compatible(known[head[:start]][0], token)):
+                    break
+            counts += bytes([counts[start] + 1])
+            known[head[:end]] = token, counts
+        if len(head) == len(symbols):
+            return counts
+        last, count = [known[head[:end]][0] for end in range(len(head) + 1)], list(counts)
+        for end in range(len(head) + 1, len(symbols) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = self.tokens.get(symbols[start:end])
+                if token is not None and (not start or self.compatible(last[start], token)):
+                    break
+            last.append(token)
+            count.append(count[start] + 1)
         return count
 
 
