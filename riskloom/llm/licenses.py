@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import documents
+from riskloom.sources.tables import materialize
 
 # Notices by which common licences are stated, and beginnings of their texts.
 TEMPLATES = [
@@ -82,7 +83,7 @@ def scan(files: DataFrame) -> DataFrame:
     ``path`` has directories between slashes; one that ends with a slash is its directory's index.
     Files that neither state nor inherit a licence have nulls, as have those without text or path.
     """
-    own = stated(files)
+    own = materialize(stated(files), "stated-licences")
     of_directories = own.where(F.col("path").rlike(LICENSE_FILE) | F.col("path").endswith("/"))
     of_directories = of_directories.groupBy(directory(F.col("path")).alias("above")).agg(F.max_by("license", "similarity").alias("inherited"))
     # Directories are far fewer than files, and each looks for its nearest licence once.
