@@ -6,7 +6,7 @@ joins see one row per applicant; orphan history rows simply find no partner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import nan_to_null
@@ -62,6 +62,23 @@ def bureau_features(bureau: DataFrame) -> DataFrame:
     return agg.select(KEY, "bureau_credits", "active_credits", "total_debt", ratio.alias("debt_ratio"))
 
 
+def bureau_currency_exposure(bureau: DataFrame) -> DataFrame:
+    """Credits, active credits and debt held elsewhere per applicant and currency, and the currency's share of the debt.
+
+    A missing currency is one of its own. Amounts are not converted; the share is NULL when the
+    applicant's debts add up to less than 0.01.
+    """
+    agg = bureau.groupBy(KEY, "CREDIT_CURRENCY").agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.count_if(F.col("CREDIT_ACTIVE") == "Active").alias("active_credits"),
+        F.coalesce(F.sum(nan_to_null("AMT_CREDIT_SUM_DEBT")), F.lit(0.0)).alias("total_debt"),
+    )
+    debt = F.sum("total_debt").over(Window.partitionBy(KEY))  # one row per currency
+    return agg.withColumn("_all", debt).select(
+        *agg.columns, F.when(F.col("_all") >= 0.01, F.col("total_debt") / F.col("_all")).alias("debt_share")
+    )
+
+
 def bureau_history_features(bureau: DataFrame, balances: DataFrame) -> DataFrame:
     """Monthly bureau status per applicant: months seen, known months, overdue share, worst status.
 

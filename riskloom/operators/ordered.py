@@ -165,7 +165,7 @@ def binary_separation(df: DataFrame, score: str, label: str, by: list[str] | Non
     agg = per.groupBy(*by).agg(
         F.first("positives").alias("positives"),
         F.first("negatives").alias("negatives"),
-        F.sum(F.col("_pos") * (F.col("cum__neg") * 2 - F.col("_neg"))).alias("_num"),
+        F.sum(F.col("_pos").cast("decimal(18,0)") * (F.col("cum__neg") * 2 - F.col("_neg")).cast("decimal(19,0)")).alias("_num"),
         F.max(F.when((F.col("positives") > 0) & (F.col("negatives") > 0), gap)).alias("_gap"),
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
@@ -173,6 +173,6 @@ def binary_separation(df: DataFrame, score: str, label: str, by: list[str] | Non
         *by,
         F.col("positives").cast("bigint").alias("positives"),
         F.col("negatives").cast("bigint").alias("negatives"),
-        F.when(both, F.col("_num") / (F.col("positives") * F.col("negatives") * 2.0)).alias("auc"),
+        F.when(both, F.col("_num").cast("double") / (F.col("positives").cast("double") * F.col("negatives") * 2.0)).alias("auc"),
         F.when(both, F.col("_gap") * 100.0).alias("ks"),
     )

@@ -104,6 +104,11 @@ def bureau_features(spark: SparkSession, root: str) -> DataFrame:
     return enrich.bureau_features(read_raw(spark, root, "bureau"))
 
 
+def bureau_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant and currency: credits, active credits, debt and its share."""
+    return enrich.bureau_currency_exposure(read_raw(spark, root, "bureau"))
+
+
 def bureau_history_features(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bureau status history, per applicant."""
     return enrich.bureau_history_features(

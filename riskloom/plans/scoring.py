@@ -16,14 +16,15 @@ from riskloom.functions.columns import FEATURES, REQUEST_FIELDS, decision, utc_d
 from riskloom.operators import clean, requests
 from riskloom.operators.ordered import binary_separation
 from riskloom.operators.sampling import hash_sample
-from riskloom.operators.features import applicant_features
+from riskloom.operators.features import applicant_features, exact_income_cap
 from riskloom.plans.features import build_gold, gold_inputs, scoring_features
-from riskloom.sources.tables import fresh_dir, materialize, read_raw
+from riskloom.sources.tables import append_table, fresh_dir, materialize, output_dir, read_raw
 
 SCORED_COLUMNS = ["request_id", "client_id", "probability_of_default", "decision", "explanation"]
 LOG_COLUMNS = ["request_id", "timestamp", "log_date", "probability_of_default", *REQUEST_FIELDS]
 REPORT_DATE = dt.date(2026, 3, 30)
 WINDOW_DAYS = 7
+REPLAYS_TABLE = "applicant_replays"
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
@@ -43,19 +44,22 @@ def score_distinct(validated: DataFrame, threshold: float = requests.DECISION_TH
 
 
 def quarantine(validated: DataFrame, path: str) -> None:
-    """Write invalid requests with their reasons (replacing an earlier run's quarantine at ``path``)."""
-    bad = validated.where(~F.col("valid")).select("request_id", "received_at", "channel", "payload", "errors")
-    bad.write.mode("overwrite").parquet(path)
+    """Add invalid requests with their reasons to the quarantine at ``path``, each only once."""
+    bad = validated.where(~F.col("valid")).select(
+        "request_id", "received_at", "channel", "payload", "errors", utc_date("sent_at").alias("log_date")
+    )
+    append_log(validated.sparkSession, bad, path)
 
 
 def log_rows(scored: DataFrame) -> DataFrame:
-    """Prediction-log rows: send time (UTC), its date, probability and the six raw request fields."""
+    """Prediction-log rows: send time (UTC), its date, probability, the six raw request fields and the arrival."""
     return scored.select(
         "request_id",
         F.col("sent_at").alias("timestamp"),
         utc_date("sent_at").alias("log_date"),
         "probability_of_default",
         *REQUEST_FIELDS,
+        "received_at",
     )
 
 
@@ -118,10 +122,13 @@ def parse_requests(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("request_id", "received_at", "parsed", *REQUEST_FIELDS)
 
 
-def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Validity and sorted reasons per distinct request; invalid ones are also quarantined."""
-    validated = distinct_requests(_requests(spark, root))
-    quarantine(validated, fresh_dir(spark, "quarantine"))
+def validate_requests(spark: SparkSession, root: str, quarantined: str | None = None) -> DataFrame:
+    """Validity and sorted reasons per distinct request; invalid ones are also quarantined.
+
+    The quarantine is the folder ``quarantined``, by default a lasting one for the tables at ``root``.
+    """
+    validated = materialize(distinct_requests(_requests(spark, root)), "validated_requests")
+    quarantine(validated, quarantined or output_dir(spark, root, "quarantine"))
     return validated.select("request_id", "valid", "errors")
 
 
@@ -132,10 +139,13 @@ def request_dedup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Batch scoring of every distinct valid request; invalid ones go to quarantine, scored ones to the log."""
-    scored = run_scoring(spark, _requests(spark, root), fresh_dir(spark, "prediction_log"),
-                         fresh_dir(spark, "quarantine"))
+def score_requests(spark: SparkSession, root: str, log: str | None = None, quarantined: str | None = None) -> DataFrame:
+    """Batch scoring of every distinct valid request; invalid ones go to quarantine, scored ones to the log.
+
+    Both are folders that may be named, by default lasting ones for the tables at ``root``. A rerun adds nothing to them.
+    """
+    scored = run_scoring(spark, _requests(spark, root), log or output_dir(spark, root, "prediction_log"),
+                         quarantined or output_dir(spark, root, "quarantine"))
     return scored.select(*SCORED_COLUMNS)
 
 
@@ -149,16 +159,19 @@ def prediction_log_append(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, log_path).select(*LOG_COLUMNS)
 
 
-def scored_log(spark: SparkSession, root: str) -> DataFrame:
-    """Score every request into a fresh prediction log and return the log."""
+def scored_log(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """The prediction log in the folder ``log``; without one, every request is scored into a new log first."""
+    if log:
+        return read_log(spark, log)
     log_path = fresh_dir(spark, "prediction_log")
     run_scoring(spark, _requests(spark, root), log_path, fresh_dir(spark, "quarantine"))
     return read_log(spark, log_path)
 
 
-def recent_request_window(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+def recent_request_window(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE,
+                          log: str | None = None) -> DataFrame:
     """Logged requests of the seven days before ``as_of`` through the end of ``as_of``."""
-    return trailing_window(scored_log(spark, root), as_of).select(
+    return trailing_window(scored_log(spark, root, log), as_of).select(
         "request_id", "timestamp", *FEATURES
     )
 
@@ -234,7 +247,10 @@ def top_impacts(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def requests_from_applicants(spark: SparkSession, root: str) -> DataFrame:
-    """Replay unlabelled applicants as requests and score the ones that satisfy the request rules."""
+    """Replay unlabelled applicants as requests and score the ones that satisfy the request rules.
+
+    How many were replayed and how many of them break the rules is added to the replays table.
+    """
     feats = scoring_features(spark, root).withColumn("client_id", F.col("client_id").cast("string"))
     ok = (
         F.col("income").isNotNull()
@@ -242,6 +258,9 @@ def requests_from_applicants(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("avg_spend_90d") >= 0)
         & (F.col("age") >= 18)
     )
+    feats = materialize(feats, "replayed_applicants")
+    counts = feats.agg(F.count(F.lit(1)).alias("replayed"), F.count_if(~F.coalesce(ok, F.lit(False))).alias("left_out"))
+    append_table(counts.withColumn("recorded_at", F.current_timestamp()), REPLAYS_TABLE)
     scored = requests.with_interim_probability(feats.where(ok))
     return scored.select("client_id", "probability_of_default", decision("probability_of_default").alias("decision"))
 
@@ -294,3 +313,34 @@ def score_band_outcomes(spark: SparkSession, root: str) -> DataFrame:
         (F.col("requests") / F.col("_week_requests")).alias("request_share"),
         "observed", "default_rate",
     )
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: how far requests agree with the features stored for the same client.
+
+    A request matches the applicant whose key, as text, is its client id. Income is capped alike on both sides.
+    """
+    cap = exact_income_cap(read_raw(spark, root, "application_train", ["AMT_INCOME_TOTAL"])).scalar()
+    stored = build_gold(spark, root, exact=True).select("client_id", *FEATURES).unionByName(
+        scoring_features(spark, root).select("client_id", *FEATURES)
+    )
+    stored = stored.select(
+        F.col("client_id").cast("string").alias("client_id"),
+        F.struct(*[F.col(f).cast("double").alias(f) for f in FEATURES]).alias("stored"),
+    )
+    sent = distinct_requests(_requests(spark, root)).where("valid").withColumn("income", F.least("income", cap))
+    # Matches are compared as rows of (feature, sent, stored), summed up before they are shuffled again.
+    pairs = sent.join(stored, "client_id").select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("sent"), F.col(f"stored.{f}").alias("kept"))
+        for f in FEATURES
+    ])).alias("pair")).select("pair.*").where("kept is not null")
+    gap = F.abs(F.col("sent") - F.col("kept"))
+    figures = pairs.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg((gap <= 1e-8).cast("double")).alias("equal_share"),
+        F.avg("sent").alias("mean_request"),
+        F.avg("kept").alias("mean_stored"),
+        F.avg(gap).alias("mean_gap"),
+    )
+    names = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return names.join(figures, "feature", "left").fillna(0, ["pairs"])

@@ -7,15 +7,16 @@ import fnmatch
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import require_schema
-from riskloom.plans.features import build_gold
+from riskloom.operators.features import gold_features, require_schema
+from riskloom.plans.features import APP_COLUMNS, CARD_COLUMNS, GOLD_TABLE, PAYMENT_COLUMNS, build_gold
 from riskloom.sources.files import fingerprint, fingerprint_aggregates, fingerprint_text
-from riskloom.sources.tables import RAW_SCHEMAS, append_table, export, fresh_dir, read_table, table_path, write_table
+from riskloom.sources.tables import RAW_SCHEMAS, append_table, read_table, table_path, work_root, write_table
 
 # Raw tables the monthly job ingests into bronze.
 BRONZE_SOURCES = ["application_train", "application_test", "installments_payments", "credit_card_balance", "bureau"]
 BRONZE_PREFIX = "bronze_"
 VERSIONS_TABLE = "raw_table_versions"
+FEATURE_STORE_TABLE = "feature_store_gold"
 
 
 def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,6 +56,22 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root)
 
 
+def bronze_table(spark: SparkSession, name: str) -> DataFrame:
+    """The bronze table of a raw loan table."""
+    return read_table(spark, f"{BRONZE_PREFIX}{name}")
+
+
+def gold_from_bronze(spark: SparkSession) -> DataFrame:
+    """Build gold from the bronze tables, check its column names, replace the gold table, and read it back."""
+    gold = gold_features(
+        bronze_table(spark, "application_train").select(*APP_COLUMNS),
+        bronze_table(spark, "installments_payments").select(*PAYMENT_COLUMNS),
+        bronze_table(spark, "credit_card_balance").select(*CARD_COLUMNS),
+    )
+    write_table(require_schema(gold), GOLD_TABLE)
+    return read_table(spark, GOLD_TABLE)
+
+
 def inventory(spark: SparkSession, pattern: str = "bronze_*") -> DataFrame:
     """Catalog tables whose name matches ``pattern`` (case-insensitive) with their row counts."""
     names = [t.name for t in spark.catalog.listTables() if fnmatch.fnmatch(t.name.lower(), pattern.lower())]
@@ -86,10 +103,12 @@ def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def feature_store_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Export schema-checked gold to an external location (replacing it), twice, and read it back."""
+def feature_store_export(spark: SparkSession, root: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
+    """Export schema-checked gold to an external ``location``, replacing the feature table there, and read it back.
+
+    By default the location is a folder beside the session's intermediate tables. Each export is a
+    version in a folder of its own below the location; the feature table shows the latest.
+    """
     gold = require_schema(build_gold(spark, root))
-    path = fresh_dir(spark, "feature_store")
-    export(gold, fmt, path)
-    export(gold, fmt, path)
-    return spark.read.format(fmt).load(path)
+    write_table(gold, FEATURE_STORE_TABLE, fmt, location=location or f"{work_root(spark)}/feature_store")
+    return read_table(spark, FEATURE_STORE_TABLE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,16 @@ def warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                location: str | None = None) -> None:
     """Replace a catalog table with ``df``; a rerun never duplicates rows.
 
     Each version goes to a folder of its own, to which the table then points. So a session
     whose catalog has forgotten the table can replace it, and a failed write changes nothing.
+    The versions lie below ``location``, by default in the warehouse.
     """
-    location = f"{warehouse(df.sparkSession)}/_versions/{name.lower()}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format(fmt).mode("overwrite").option("path", location)
+    below = (location or f"{warehouse(df.sparkSession)}/_versions").rstrip("/")
+    writer = df.write.format(fmt).mode("overwrite").option("path", f"{below}/{name.lower()}-{uuid.uuid4().hex[:12]}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -108,13 +111,9 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def export(df: DataFrame, fmt: str, path: str | None = None, options: dict[str, str] | None = None) -> None:
-    """Overwrite an external location (any Spark data source) with ``df``."""
-    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
-    if path is None:
-        writer.save()
-    else:
-        writer.save(path)
+def output_dir(spark: SparkSession, root: str, label: str) -> str:
+    """The lasting folder under ``work_root`` for what a job writes about the tables at ``root``."""
+    return f"{work_root(spark)}/{label}-{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -27,13 +27,31 @@ def _data(spark, n=600):
                                        "total_late_payments long, current_bureau_score double, target int")
 
 
-def test_staged_margins_match_spark(spark, tmp_path):
+def test_rounds_match_shorter_fits(spark, tmp_path):
     df = _data(spark).withColumn("weight", F.lit(1.0))
     model = mdl.fit(df, 8, depth=3)
-    arrays = mdl.node_table(spark, model, str(tmp_path / "trees"))
-    staged = mdl.staged_margins(df, arrays).where("round = 8").orderBy(F.monotonically_increasing_id()).toPandas()
-    raw = model.transform(df).select(vector_to_array("rawPrediction")[1].alias("m")).toPandas()
-    assert np.allclose(np.sort(staged["margin"]), np.sort(raw["m"]), atol=1e-12)
+    curve = mdl.validation_curve(spark, model, df, str(tmp_path / "trees")).set_index("round")["auc"]
+    assert list(curve.index) == list(range(1, 9))
+    for rounds in (1, 3, 8):
+        own = mdl.predict(mdl.fit(df, rounds, depth=3), df).orderBy("client_id").toPandas()
+        kept = mdl.predict(mdl.first_trees(model, rounds), df).orderBy("client_id").toPandas()
+        assert np.allclose(own["probability_of_default"], kept["probability_of_default"], atol=1e-12)
+        scores, bad = own["probability_of_default"].to_numpy(), own["target"].to_numpy() == 1
+        gaps = scores[bad][:, None] - scores[~bad][None, :]
+        exact = ((gaps > 1e-12).sum() + (np.abs(gaps) <= 1e-12).sum() / 2) / gaps.size
+        assert abs(curve[rounds] - exact) < 1e-3
+
+
+def test_early_stopping_keeps_the_best_round(spark, tmp_path):
+    df = _data(spark).withColumn("weight", F.lit(1.0))
+    fit_rows, valid = df.where("client_id % 3 > 0"), df.where("client_id % 3 = 0")
+    model, rounds, curve = mdl.fit_early_stopping(spark, fit_rows, valid, str(tmp_path), max_trees=12, patience=4,
+                                                  depth=3, first_chunk=6)
+    assert mdl.trees_of(model).getNumTrees == rounds == mdl.best_round(curve, 4)[0]
+    assert mdl.trees_of(model).getMaxDepth() == 3
+    mdl.save(model, str(tmp_path / "kept"), {})
+    again, _ = mdl.load(spark, str(tmp_path / "kept"))
+    assert mdl.predict(again, valid).exceptAll(mdl.predict(model, valid)).count() == 0
 
 
 def test_tree_shapley_adds_up(spark, tmp_path):
