@@ -13,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges per group (a power of two). The broadcast offset table
-# holds groups x RANGES rows; each row finds its range by binary search.
+# Fewest value ranges per group (a power of two).
 RANGES = 256
 
 
-def assign_range(df: DataFrame, order: str, bounds: str, ranges: int = RANGES) -> DataFrame:
+def range_count(partitions: int) -> int:
+    """Value ranges per group: a power of two that keeps all shuffle partitions busy.
+
+    The broadcast offset table holds groups x ranges rows; each row finds its range by binary search.
+    """
+    return max(RANGES, 1 << (partitions - 1).bit_length())
+
+
+def assign_range(df: DataFrame, order: str, bounds: str, ranges: int) -> DataFrame:
     """Add ``_range`` = number of entries of the sorted array ``bounds`` below ``order``.
 
     An unrolled binary search of log2(ranges) steps of plain column arithmetic,
@@ -40,13 +47,14 @@ def cumulative(
     by: list[str],
     order: str,
     sums: list[str],
-    ranges: int = RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<s>`` and ``next_<order>`` within each group.
 
     ``df`` must hold one row per (``by``, ``order``) value, e.g. counts per distinct
     value. ``next_<order>`` is the next larger value of the group, NULL for the last.
     """
+    ranges = ranges or range_count(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     sketch = F.percentile_approx(F.col(order), probs, 10 * ranges).alias("_bounds")
     bounds = df.groupBy(*by).agg(sketch) if by else df.agg(sketch)

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from riskloom.operators.ordered import binary_separation, cumulative, exact_quantiles, nearest_rank_quantiles
+from riskloom.operators.ordered import binary_separation, cumulative, exact_quantiles, nearest_rank_quantiles, range_count
 
 
 def _brute_auc(scores, labels):
@@ -100,3 +100,7 @@ def test_grouped_quantiles_match_numpy(spark):
             assert abs(got[(g, q)] - float(np.quantile(clean, q))) <= 1e-9 * max(1.0, abs(got[(g, q)]))
             pos = min(max(int(np.floor(q * len(clean) + 0.5)), 1), len(clean))
             assert near[(g, q)] == clean[pos - 1]
+
+
+def test_range_count_follows_partitions():
+    assert [range_count(n) for n in (1, 8, 256, 257, 2000)] == [256, 256, 256, 512, 2048]
