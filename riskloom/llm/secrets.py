@@ -63,10 +63,23 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", shortest=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# A private key reaches to its end line, whatever stands between, unless something else begins
+# before. Without an end line it has the headers and the long runs of base64 that follow, and the
+# shorter run after them; runs may be apart by line breaks, also escaped ones, quotes and the like.
+# Possessive repeats keep the search linear.
+KEY_LINE = r"(?:[A-Z]+ )*PRIVATE KEY-----"
+BREAK = r"""(?:\\+[nrt]?|[\s"'+,>\#*|])*+"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LINE}(?:"
+    rf"(?:[^-]++|-(?!----(?:BEGIN\x20|END {KEY_LINE})))*+-----END {KEY_LINE}"
+    rf"|(?:{BREAK}[A-Za-z][A-Za-z0-9-]*+:(?:(?![A-Za-z0-9+/]{{20}})[^\r\n\\])*+)*+"
+    rf"(?:{BREAK}[A-Za-z0-9+/]{{20,}}+=*+)++(?:{BREAK}[A-Za-z0-9+/]++=*+)?"
+    r")?"
+)
 # Formats that their issuers document: private keys, repository and chat tokens, signed web tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
