@@ -8,6 +8,11 @@ inherit from the nearest directory above them that has one.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from math import log, sqrt
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,48 +34,52 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 # Words of which every notice above has one; other passages can't state a licence.
-SPEAKS_OF_LICENSE = r"(?i)licen[cs]e|permission is hereby|free software|redistribution and use"
+SPEAKS_OF_LICENSE = re.compile(r"(?i)licen[cs]e|permission is hereby|free software|redistribution and use")
+PASSAGE_END = re.compile(r"\n|(?<=[.!?])\s+")
+# Words, and version numbers as a whole.
+TERM = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
 SIMILAR = 0.6
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
-def terms(text: Column) -> Column:
-    """Words of a passage in lower case; version numbers stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
-
+class Notices:
+    """The templates as unit vectors of weighed terms."""
 
-def notices(spark: SparkSession) -> DataFrame:
-    """``template, license, term, weight``: unit vectors of the templates, and ``rarity`` of each term."""
-    rows = [(i, name, text) for i, (name, text) in enumerate(TEMPLATES)]
-    words = spark.createDataFrame(rows, "template int, license string, text string")
-    words = words.select("template", "license", F.explode(terms(F.col("text"))).alias("term"))
-    counts = words.groupBy("template", "license", "term").agg(F.count(F.lit(1)).alias("n"))
-    rarity = words.groupBy("term").agg(rarity_of(F.countDistinct("template")).alias("rarity"))
-    weighed = counts.join(rarity, "term").withColumn("weight", F.col("n") * F.col("rarity"))
-    norms = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weighed.join(norms, "template").select("template", "license", "term", "rarity", (F.col("weight") / F.col("norm")).alias("weight"))
+    def __init__(self, templates: list[tuple[str, str]]):
+        words = [Counter(TERM.findall(text.lower())) for _, text in templates]
+        holding = Counter(term for own in words for term in own)
+        self.unknown = log(len(templates) + 1) + 1
+        self.rarity = {term: log((len(templates) + 1) / (n + 1)) + 1 for term, n in holding.items()}
+        self.vectors = [(name, self.vector(own)) for (name, _), own in zip(templates, words, strict=True)]
 
+    def vector(self, words: Counter[str]) -> dict[str, float]:
+        weights = {term: n * self.rarity.get(term, self.unknown) for term, n in words.items()}
+        norm = sqrt(sum(w * w for w in weights.values()))
+        return {term: w / norm for term, w in weights.items()}
 
-def rarity_of(templates: Column) -> Column:
-    return F.log((F.lit(len(TEMPLATES)) + 1) / (templates + 1)) + 1
+    def stated(self, text: str) -> tuple[str | None, float | None]:
+        """The licence that a passage of the text states most clearly, and how similar it is to a notice."""
+        best = (SIMILAR, "")
+        for passage in PASSAGE_END.split(text) if SPEAKS_OF_LICENSE.search(text) else []:
+            if SPEAKS_OF_LICENSE.search(passage):
+                own = self.vector(Counter(TERM.findall(passage.lower())))
+                best = max(best, *((sum(own.get(t, 0.0) * w for t, w in v.items()), name) for name, v in self.vectors))
+        return (best[1], best[0]) if best[1] else (None, None)
 
 
 def stated(files: DataFrame) -> DataFrame:
-    """``path, license, similarity``: the licence that a file's own passages state most clearly."""
-    templates = notices(files.sparkSession)
-    passages = files.select("path", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("passage", "words"))
-    passages = passages.where(F.col("words").rlike(SPEAKS_OF_LICENSE))
-    words = passages.select("path", "passage", F.explode(terms(F.col("words"))).alias("term"))
-    words = words.groupBy("path", "passage", "term").agg(F.count(F.lit(1)).alias("n"))
-    # The templates are constants, and so is the size of what is broadcast.
-    rarity = F.broadcast(templates.select("term", "rarity").distinct())
-    words = words.join(rarity, "term", "left").withColumn("own", F.col("n") * F.coalesce("rarity", rarity_of(F.lit(0))))
-    norms = words.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
-    products = words.join(F.broadcast(templates.drop("rarity")), "term").groupBy("path", "passage", "template", "license")
-    similar = products.agg(F.sum(F.col("own") * F.col("weight")).alias("product")).join(norms, ["path", "passage"])
-    similar = similar.withColumn("similarity", F.col("product") / F.col("norm")).where(F.col("similarity") >= SIMILAR)
-    best = F.max(F.struct("similarity", "license")).alias("best")
-    return similar.groupBy("path").agg(best).select("path", "best.license", "best.similarity")
+    """``file, license, similarity``: for each row its columns but ``text``, and what its own text states."""
+    file = F.struct(*[c for c in files.columns if c != "text"]).alias("file")
+
+    def run(batches):
+        notices = Notices(TEMPLATES)
+        for batch in batches:
+            found = [notices.stated(text or "") for text in batch.column("text").to_pylist()]
+            names, similar = (pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64())))
+            yield pa.RecordBatch.from_arrays([batch.column("file"), names, similar], ["file", "license", "similarity"])
+
+    kind = files.select(file).schema[0].dataType.simpleString()
+    return files.select(file, "text").mapInArrow(run, f"file {kind}, license string, similarity double")
 
 
 def directory(path: Column) -> Column:
@@ -81,22 +90,21 @@ def scan(files: DataFrame) -> DataFrame:
     """``files`` columns but ``text``, with ``license, similarity, inherited_from``.
 
     ``path`` has directories between slashes; one that ends with a slash is its directory's index.
-    Files that neither state nor inherit a licence have nulls, as have those without text or path.
+    Several files may have the same path. Files that neither state nor inherit a licence have nulls.
     """
-    own = materialize(stated(files), "stated-licences")
-    of_directories = own.where(F.col("path").rlike(LICENSE_FILE) | F.col("path").endswith("/"))
-    of_directories = of_directories.groupBy(directory(F.col("path")).alias("above")).agg(F.max_by("license", "similarity").alias("inherited"))
+    own = materialize(stated(files), "stated-licences").withColumn("directory", directory(F.col("file.path")))
+    of_directories = own.where(F.col("license").isNotNull() & (F.col("file.path").rlike(LICENSE_FILE) | F.col("file.path").endswith("/")))
+    of_directories = of_directories.groupBy(F.col("directory").alias("above")).agg(
+        F.max(F.struct("similarity", "license"))["license"].alias("inherited"))
     # Directories are far fewer than files, and each looks for its nearest licence once.
-    directories = files.select(directory(F.col("path")).alias("directory")).where("directory is not null").distinct()
+    directories = own.select("directory").where("directory is not null").distinct()
     above = F.expr("transform(sequence(1, size(split(directory, '/'))), n -> substring_index(directory, '/', n))")
     nearest = directories.select("directory", F.explode(above).alias("above")).join(of_directories, "above")
     nearest = nearest.groupBy("directory").agg(F.max(F.struct(F.length("above").alias("length"), "above", "inherited")).alias("nearest"))
-    found = files.drop("text").withColumn("directory", directory(F.col("path"))).join(own, "path", "left").join(nearest, "directory", "left")
-    inherits = F.col("license").isNull()
-    return found.select(
-        *[c for c in files.columns if c != "text"],
+    return own.join(nearest, "directory", "left").select(
+        *[F.col(f"file.`{c}`") for c in files.columns if c != "text"],
         F.coalesce("license", "nearest.inherited").alias("license"), "similarity",
-        F.when(inherits, F.col("nearest.above")).alias("inherited_from"),
+        F.when(F.col("license").isNull(), F.col("nearest.above")).alias("inherited_from"),
     )
 
 
