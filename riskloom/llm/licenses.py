@@ -1,9 +1,10 @@
 """Licences of files: by their own notices, else by the licence of the nearest directory above.
 
 Passages that speak of a licence or of copyright are compared with notices of common
-licences, as sparse vectors of words weighted by how few licences use them. A directory
-takes the licence of its licence file or index page; files without a notice of their own
-inherit from the nearest directory above them that has one.
+licences, as sparse vectors of words weighted by how few notices use them; names, versions
+and variants must be the same. A directory takes the licence of its licence file or index
+page; files without a notice of their own inherit from the nearest directory above them
+that has one.
 """
 
 from __future__ import annotations
@@ -19,52 +20,146 @@ from pyspark.sql import functions as F
 from riskloom.llm.tables import documents
 from riskloom.sources.tables import materialize
 
-# Notices by which common licences are stated, and beginnings of their texts.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+# Names of licence families as they are written in notices, made uniform so that each is one term.
+# Longer names stand before those that they contain.
+NAMES = [
+    ("lgpl", r"(?:gnu\W+)?(?:lesser|library)\W+(?:gnu\W+)?(?:general\W+)?public\W+licen[cs]e|(?:gnu\W+)?lgpl(?=v?\d|\b)"),
+    ("agpl", r"(?:gnu\W+)?affero\W+(?:general\W+)?public\W+licen[cs]e|(?:gnu\W+)?agpl(?=v?\d|\b)"),
+    ("gpl", r"(?:gnu\W+)?general\W+public\W+licen[cs]e|(?:gnu\W+)?\bgpl(?=v?\d|\b)"),
+    ("mpl", r"mozilla\W+public\W+licen[cs]e|\bmpl(?=v?\d|\b)"),
+    ("epl", r"eclipse\W+public\W+licen[cs]e|\bepl(?=v?\d|\b)"),
+    ("apache", r"apache\W+(?:software\W+)?licen[cs]e|\bapache(?=\W+v?\d)"),
+    ("boost", r"boost\W+software\W+licen[cs]e"),
+    ("mit", r"\bmit\W+licen[cs]e|\bexpat\W+licen[cs]e"),
+    ("cczero", r"\bcc0\b|\bcc\W+zero\b"),
+    ("cc", r"creative\W+commons|\bcc(?=\W+by\b)"),
+    ("sharealike", r"\bshare\W?alike\b|(?<=by.)sa\b|(?<=by.nc.)sa\b"),
+    ("noderivatives", r"\bno\W?deriv(?:ative)?s?(?:\W+works)?\b|(?<=by.)nd\b|(?<=by.nc.)nd\b"),
+    ("noncommercial", r"\bnon\W?commercial\b|(?<=by.)nc\b"),
+    ("version", r"(?:\bv|(?<=gpl)v)\W*(?=\d)"),
 ]
+NAMES = [(name, re.compile(pattern)) for name, pattern in NAMES]
+# Versions that these licences have; other numbers in a notice are dates and addresses.
+VERSIONS = {"1.0", "1.1", "2.0", "2.1", "2.5", "3.0", "4.0"}
+# What tells licences apart: a notice counts only for a template with just the same of these terms.
+TELLING = (VERSIONS | {name for name, _ in NAMES}) - {"version"}
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+
+def templates() -> list[tuple[str, str]]:
+    """Licences with notices by which they are stated, and beginnings of their texts.
+
+    A notice without a version gives the name of the licence alone.
+    """
+    found = [
+        ("MIT", "Released under the MIT License."),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+        ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+        ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+        ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."), ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+        (RESERVED, "All rights reserved."),
+    ]
+    gnu = "{} is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, either {} of the License, or (at your option) any later version."
+    families = [
+        ("GPL", "gpl", ["1.0", "2.0", "3.0"]), ("LGPL", "lgpl", ["2.0", "2.1", "3.0"]), ("AGPL", "agpl", ["1.0", "3.0"]), ("MPL", "mpl", ["1.0", "1.1", "2.0"]),
+        ("EPL", "epl", ["1.0", "2.0"]), ("Apache", "apache", ["1.0", "1.1", "2.0"]), ("BSL", "boost", ["1.0"]), ("CC0", "cczero", ["1.0"]),
+    ]
+    kinds = ["", "noncommercial", "sharealike", "noderivatives", "noncommercial sharealike", "noncommercial noderivatives"]
+    short = {"noncommercial": "-NC", "sharealike": "-SA", "noderivatives": "-ND"}
+    families += [("CC-BY" + "".join(short[k] for k in kind.split()), f"cc by {kind}", ["1.0", "2.0", "2.5", "3.0", "4.0"]) for kind in kinds]
+    for license, name, versions in families:
+        for version in ["", *versions]:
+            full, numbered = f"{license}-{version}".strip("-"), f"version {version}" if version else ""
+            ways = ("This work is licensed under the", "Released under the", "is available under the terms of the", "")
+            found += [(full, f"{way} {name} {numbered}") for way in ways]
+            if license.endswith("GPL"):
+                found += [(full, gnu.format(thing, name, numbered)) for thing in ("This program", "This library")]
+            if license == "MPL":
+                found.append((full, f"This Source Code Form is subject to the terms of the {name}, v. {version}"))
+            if license.startswith("CC-"):
+                found.append((full, f"This work is licensed under a {name.replace('by', 'attribution')} {version} International License."))
+    return found
+
+
 # Words of which every notice above has one; other passages can't state a licence.
-SPEAKS_OF_LICENSE = re.compile(r"(?i)licen[cs]e|permission is hereby|free software|redistribution and use")
+SPEAKS_OF_LICENSE = re.compile(
+    r"(?i)licen[cs]e|permission (?:is|to use)|free software|redistribution and use|unencumbered|rights reserved|\b[al]?gpl|\bmpl|\bcc0|\bcc.by|creative commons")
+# An identifier or an expression of several, as the SPDX standard writes them.
+IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)", re.IGNORECASE)
+# Conditions that tell the BSD licences apart stand further down in their texts.
+ENDORSE = re.compile(r"(?i)neither\W+the\W+names?\b|endorse\W+or\W+promote")
+ADVERTISING = re.compile(r"(?i)all\W+advertising\W+materials")
 PASSAGE_END = re.compile(r"\n|(?<=[.!?])\s+")
+# A notice can run over so many lines and sentences.
+NOTICE_PASSAGES = 6
+# Dates in the headings of licence texts say nothing about the licence.
+DATE = re.compile(r"(?:\d+ )?\b(?:january|february|march|april|may|june|july|august|september|october|november|december) \d{4}\b")
 # Words, and version numbers as a whole.
 TERM = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
 SIMILAR = 0.6
+# What a word weighs that is in no template; those of the templates weigh between 1 and 6.
+UNKNOWN = 3.0
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
+def terms(text: str) -> Counter[str]:
+    """Words of a passage in lower case, with uniform names and versions, without other numbers."""
+    text = DATE.sub(" ", text.lower())
+    for name, pattern in NAMES:
+        text = pattern.sub(f" {name} ", text)
+    found = Counter(TERM.findall(text))
+    numbers = {t: t if "." in t else f"{t}.0" for t in found if t[0].isdigit()}
+    counts = Counter({t: n for t, n in found.items() if t not in numbers})
+    # A version counts once, also if an address repeats it.
+    return counts + Counter({v for t, v in numbers.items() if v in VERSIONS})
+
+
 class Notices:
-    """The templates as unit vectors of weighed terms."""
+    """The templates as unit vectors of weighed terms, by the terms that tell licences apart."""
 
     def __init__(self, templates: list[tuple[str, str]]):
-        words = [Counter(TERM.findall(text.lower())) for _, text in templates]
+        words = [terms(text) for _, text in templates]
         holding = Counter(term for own in words for term in own)
-        self.unknown = log(len(templates) + 1) + 1
         self.rarity = {term: log((len(templates) + 1) / (n + 1)) + 1 for term, n in holding.items()}
-        self.vectors = [(name, self.vector(own)) for (name, _), own in zip(templates, words, strict=True)]
+        self.vectors: dict[frozenset[str], list[tuple[str, dict[str, float]]]] = {}
+        for (name, _), own in zip(templates, words, strict=True):
+            self.vectors.setdefault(frozenset(own.keys() & TELLING), []).append((name, self.vector(own)))
 
     def vector(self, words: Counter[str]) -> dict[str, float]:
-        weights = {term: n * self.rarity.get(term, self.unknown) for term, n in words.items()}
-        norm = sqrt(sum(w * w for w in weights.values()))
+        weights = {term: n * self.rarity.get(term, UNKNOWN) for term, n in words.items()}
+        norm = sqrt(sum(w * w for w in weights.values())) or 1.0
         return {term: w / norm for term, w in weights.items()}
 
     def stated(self, text: str) -> tuple[str | None, float | None]:
-        """The licence that a passage of the text states most clearly, and how similar it is to a notice."""
-        best = (SIMILAR, "")
-        for passage in PASSAGE_END.split(text) if SPEAKS_OF_LICENSE.search(text) else []:
-            if SPEAKS_OF_LICENSE.search(passage):
-                own = self.vector(Counter(TERM.findall(passage.lower())))
-                best = max(best, *((sum(own.get(t, 0.0) * w for t, w in v.items()), name) for name, v in self.vectors))
-        return (best[1], best[0]) if best[1] else (None, None)
+        """The licence that the text states most clearly, and how similar its notice is to a template.
+
+        An identifier goes before notices, these before mere names without a version, and any licence before reserved rights.
+        """
+        if not SPEAKS_OF_LICENSE.search(text):
+            return None, None
+        if identifier := IDENTIFIER.search(text):
+            return identifier[1], 1.0
+        passages = PASSAGE_END.split(text)
+        speaking = [i for i, passage in enumerate(passages) if SPEAKS_OF_LICENSE.search(passage)]
+        spans = {(a, b) for i in speaking for a in range(max(0, i - 2), i + 1) for b in range(i + 1, min(a + NOTICE_PASSAGES, len(passages)) + 1)}
+        best = (0, 0.0, "")
+        for a, b in spans:
+            words = terms(" ".join(passages[a:b]))
+            telling = frozenset(words.keys() & TELLING)
+            if telling in self.vectors:
+                own = self.vector(words)
+                for name, vector in self.vectors[telling]:
+                    similarity = sum(own.get(t, 0.0) * w for t, w in vector.items())
+                    if similarity >= SIMILAR:
+                        rank = 0 if name == RESERVED else 1 if telling and "mit" not in telling and not telling & VERSIONS else 2
+                        best = max(best, (rank, similarity, name))
+        _, similarity, name = best
+        if name == "BSD-2-Clause" and ENDORSE.search(text):
+            name = "BSD-4-Clause" if ADVERTISING.search(text) else "BSD-3-Clause"
+        return (name, min(similarity, 1.0)) if name else (None, None)
 
 
 def stated(files: DataFrame) -> DataFrame:
@@ -72,7 +167,7 @@ def stated(files: DataFrame) -> DataFrame:
     file = F.struct(*[c for c in files.columns if c != "text"]).alias("file")
 
     def run(batches):
-        notices = Notices(TEMPLATES)
+        notices = Notices(templates())
         for batch in batches:
             found = [notices.stated(text or "") for text in batch.column("text").to_pylist()]
             names, similar = (pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64())))
