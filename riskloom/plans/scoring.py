@@ -22,6 +22,10 @@ from riskloom.sources.tables import append_table, fresh_dir, materialize, output
 
 SCORED_COLUMNS = ["request_id", "client_id", "probability_of_default", "decision", "explanation"]
 LOG_COLUMNS = ["request_id", "timestamp", "log_date", "probability_of_default", *REQUEST_FIELDS]
+LOG_SCHEMA = (
+    "request_id bigint, timestamp timestamp, probability_of_default double, client_id string, income double, age int, "
+    "avg_spend_90d double, total_late_payments bigint, current_bureau_score double, received_at timestamp, log_date date"
+)
 REPORT_DATE = dt.date(2026, 3, 30)
 WINDOW_DAYS = 7
 REPLAYS_TABLE = "applicant_replays"
@@ -66,14 +70,14 @@ def log_rows(scored: DataFrame) -> DataFrame:
 def append_log(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append log rows partitioned by ``log_date``, skipping request ids already logged.
 
-    An empty append first makes sure the log folder exists. Only the partitions
-    between the batch's first and last date are read for the check (partition
-    pruning), so the cost follows the batch, not the log.
+    An empty append first makes sure the log folder exists, also where there is nothing
+    to add. Only the partitions between the batch's first and last date are read for the
+    check (partition pruning), so the cost follows the batch, not the log.
     """
+    rows.limit(0).write.mode("append").partitionBy("log_date").parquet(path)
     bounds = rows.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
-    rows.limit(0).write.mode("append").partitionBy("log_date").parquet(path)
     existing = spark.read.schema(rows.schema).parquet(path).where(
         F.col("log_date").between(bounds["lo"], bounds["hi"])
     )
@@ -82,8 +86,8 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The prediction log at ``path``."""
-    return spark.read.parquet(path)
+    """The prediction log at ``path``; it may be empty."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def trailing_window(log: DataFrame, as_of: dt.date, days: int = WINDOW_DAYS) -> DataFrame:
