@@ -3,8 +3,8 @@
 Both sides are reduced to counts per (group, feature, distinct value) first;
 every statistic is then computed from those counts and their running sums in
 value order (``ordered.cumulative``), so no side is ever collected. A group is
-one comparison window (a report, or a week); the baseline counts are shared by
-all groups of a feature.
+one comparison window (a report, or a week). Against many groups the baseline is
+summed up once, and each group looks its own values up in those sums.
 
 Method ``auto`` picks, per feature, by baseline size n and the number d of
 distinct values over both sides:
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import FEATURES
 from riskloom.operators.ordered import cumulative
+from riskloom.sources.tables import materialize
 
 LARGE_BASELINE = 1000
 FEW_VALUES = 5
@@ -55,37 +56,16 @@ def baseline_counts(baseline: DataFrame, features: list[str] = FEATURES) -> tupl
     return b_counts, b_stats
 
 
-def pool(b_counts: DataFrame, c_counts: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Counts of both sides per (group, feature, value); baseline counts are repeated for each group."""
-    group = list(group or [])
-    if group:
-        # (group, feature) pairs: bounded by groups x features, broadcast so the baseline
-        # counts are repeated where they lie instead of being shuffled on five feature keys.
-        groups = c_counts.select(*group, "feature").distinct()
-        b_by_group = b_counts.join(F.broadcast(groups), "feature")
-    else:
-        b_by_group = b_counts
-    return (
-        b_by_group.withColumn("nc", F.lit(0).cast("long"))
-        .unionByName(c_counts.select(*group, "feature", "value", F.col("nc").cast("long")).withColumn(
-            "nb", F.lit(0).cast("long")))
-        .groupBy(*group, "feature", "value")
-        .agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"))
-    )
+def pool(b_counts: DataFrame, c_counts: DataFrame) -> DataFrame:
+    """Counts of both sides per (feature, value)."""
+    none = F.lit(0).cast("long")
+    both = b_counts.withColumn("nc", none).unionByName(c_counts.select("feature", "value", F.col("nc").cast("long"), none.alias("nb")))
+    return both.groupBy("feature", "value").agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"))
 
 
-def drift_counts(baseline: DataFrame, current: DataFrame, group: list[str] | None = None,
-                 features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
-    """Counts per (group, feature, value) of both sides, and baseline moments per feature.
-
-    ``current`` may carry ``group`` columns (e.g. a week); the baseline has none
-    and is matched to every group of the same feature through its per-value counts.
-    """
-    group = list(group or [])
-    b_counts, b_stats = baseline_counts(baseline, features)
-    c_long = long_values(current, features, group)
-    c_counts = c_long.groupBy(*group, "feature", "value").agg(F.count(F.lit(1)).alias("nc"))
-    return pool(b_counts, c_counts, group), b_stats
+def current_counts(current: DataFrame, group: list[str], features: list[str] = FEATURES) -> DataFrame:
+    """Counts per (group, feature, value)."""
+    return long_values(current, features, group).groupBy(*group, "feature", "value").agg(F.count(F.lit(1)).alias("nc"))
 
 
 def chi_square_critical(d: Column) -> Column:
@@ -95,51 +75,133 @@ def chi_square_critical(d: Column) -> Column:
     return expr
 
 
-def drift_tests(pooled: DataFrame, b_stats: DataFrame, group: list[str] | None = None,
-                method: str = "auto") -> DataFrame:
-    """One row per (group, feature): method, baseline_rows, current_rows, statistic, drifted,
-    plus every method's statistic (wasserstein_distance, wasserstein, jensen_shannon, ks, ks_critical,
-    chi_square, z)."""
-    group = list(group or [])
-    by = [*group, "feature"]
-    cum = cumulative(pooled, by, "value", ["nb", "nc"])
-    totals = pooled.groupBy(*by).agg(
+def drift_tests(pooled: DataFrame, b_stats: DataFrame, method: str = "auto") -> DataFrame:
+    """One row per feature: method, baseline_rows, current_rows, statistic, drifted, plus the
+    statistics of the other methods (see ``verdicts``)."""
+    cum = cumulative(pooled, ["feature"], "value", ["nb", "nc"])
+    totals = pooled.groupBy("feature").agg(
         F.sum("nb").alias("n"), F.sum("nc").alias("m"), F.count(F.lit(1)).alias("d"),
-        F.min("value").alias("_v1"),
+        F.min_by("nb", "value").alias("nb1"), F.min_by("nc", "value").alias("nc1"),
     )
-    per = cum.join(F.broadcast(totals), by)  # one row per (group, feature)
+    per = cum.join(F.broadcast(totals), "feature")  # one row per feature
     n, m = F.col("n"), F.col("m")
-    div = F.try_divide
-    fb = div(F.col("cum_nb"), n)
-    fc = div(F.col("cum_nc"), m)
-    p = div(F.col("nb"), n)
-    q = div(F.col("nc"), m)
+    gap = F.abs(F.try_divide("cum_nb", n) - F.try_divide("cum_nc", m))
+    js_terms, chi_terms = value_terms()
+    agg = per.groupBy("feature").agg(
+        *[F.first(c).alias(c) for c in ("n", "m", "d", "nb1", "nc1")],
+        F.coalesce(F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value")))), F.lit(0.0)).alias("wasserstein_distance"),
+        F.max(gap).alias("ks"),
+        F.sum(js_terms).alias("divergence"),
+        F.sum(chi_terms).alias("chi_square"),
+    )
+    return verdicts(agg.join(b_stats.select("feature", "std_b"), "feature", "left"), [], method)
+
+
+def value_terms() -> tuple[Column, Column]:
+    """What a value with counts ``nb`` of ``n`` and ``nc`` of ``m`` adds to twice the Jensen-Shannon divergence and to chi-square."""
+    div, n, m = F.try_divide, F.col("n"), F.col("m")
+    p, q = div("nb", n), div("nc", m)
     mid = (p + q) / 2
-    kl_p = F.when(p > 0, p * F.log(div(p, mid))).otherwise(0.0)
-    kl_q = F.when(q > 0, q * F.log(div(q, mid))).otherwise(0.0)
-    pooled_share = div(F.col("nb") + F.col("nc"), n + m)
-    e_b = n * pooled_share
-    e_c = m * pooled_share
-    chi = div((F.col("nb") - e_b) * (F.col("nb") - e_b), e_b) + div((F.col("nc") - e_c) * (F.col("nc") - e_c), e_c)
-    step = F.when(F.col("next_value").isNotNull(), F.abs(fb - fc) * (F.col("next_value") - F.col("value")))
-    agg = per.groupBy(*by).agg(
-        F.first("n").alias("n"),
-        F.first("m").alias("m"),
-        F.first("d").alias("d"),
-        F.coalesce(F.sum(step), F.lit(0.0)).alias("wasserstein_distance"),
-        F.max(F.abs(fb - fc)).alias("ks"),
-        F.sqrt(F.greatest((F.sum(kl_p) + F.sum(kl_q)) / 2, F.lit(0.0))).alias("jensen_shannon"),
-        F.sum(chi).alias("chi_square"),
-        F.max(F.when(F.col("value") == F.col("_v1"), F.col("nb"))).alias("_nb1"),
-        F.max(F.when(F.col("value") == F.col("_v1"), F.col("nc"))).alias("_nc1"),
+    kl = F.when(p > 0, p * F.log(div(p, mid))).otherwise(0.0) + F.when(q > 0, q * F.log(div(q, mid))).otherwise(0.0)
+    share = div(F.col("nb") + F.col("nc"), n + m)
+    e_b, e_c = n * share, m * share
+    return kl, div((F.col("nb") - e_b) * (F.col("nb") - e_b), e_b) + div((F.col("nc") - e_c) * (F.col("nc") - e_c), e_c)
+
+
+def baseline_sums(b_counts: DataFrame, values: DataFrame) -> DataFrame:
+    """The baseline summed up to each (feature, value) of either side.
+
+    ``upto`` is the number of baseline values up to ``value``, ``area`` the integral of that
+    number over all smaller values, ``place`` the position among distinct values.
+    """
+    points = b_counts.unionByName(values.select("feature", "value", F.lit(0).cast("long").alias("nb")))
+    points = points.groupBy("feature", "value").agg(F.sum("nb").alias("nb"))
+    summed = cumulative(points, ["feature"], "value", ["nb"])
+    step = F.coalesce(F.col("cum_nb") * (F.col("next_value") - F.col("value")), F.lit(0.0))
+    steps = materialize(summed.select("feature", "value", "nb", F.col("cum_nb").alias("upto"), step.alias("step")), "baseline_sums")
+    areas = cumulative(steps, ["feature"], "value", ["step"])
+    return materialize(areas.select("feature", "value", "nb", "upto", (F.col("cum_step") - F.col("step")).alias("area")), "baseline_sums")
+
+
+def value_at_rank(sums: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``feature, rank, cross, cross_area``: the baseline value that holds each rank (from 1), and the area before it."""
+    held = sums.where("nb > 0").select("feature", F.col("upto").alias("rank"), F.lit(1).alias("held"))
+    asked = ranks.select("feature", "rank", F.lit(0).alias("held"))
+    order = held.unionByName(asked).groupBy("feature", "rank").agg(F.sum(F.col("held").cast("long")).alias("held"))
+    counted = materialize(cumulative(order, ["feature"], "rank", ["held"]).select("feature", "rank", "held", "cum_held"), "baseline_ranks")
+    places = counted.where("held > 0").select("feature", F.col("rank").alias("upto"), F.col("cum_held").alias("place"))
+    values = sums.where("nb > 0").join(places, ["feature", "upto"]).select("feature", "place", F.col("value").alias("cross"), F.col("area").alias("cross_area"))
+    wanted = counted.select("feature", "rank", (F.col("cum_held") - F.col("held") + 1).alias("place"))
+    return wanted.join(values, ["feature", "place"]).drop("place")
+
+
+def grouped_drift_tests(b_counts: DataFrame, b_stats: DataFrame, c_counts: DataFrame, group: list[str], method: str = "auto") -> DataFrame:
+    """``drift_tests`` for many groups at once: one row per (group, feature) with current values.
+
+    Between two neighbouring values of a group its distribution function stands still while the
+    baseline's rises, and crosses it once at most. So the distance between both follows from the
+    baseline's sums at the two values and at the crossing; what only the baseline holds is the rest of its total.
+    """
+    by = [*group, "feature"]
+    c_counts = materialize(c_counts, "group_counts")
+    sums = baseline_sums(b_counts, c_counts.select("feature", "value").distinct())
+    sizes = c_counts.groupBy(*by).agg(F.sum("nc").alias("m"), F.min("value").alias("first"), F.min_by("nc", "value").alias("first_nc"))
+    ends = sums.groupBy("feature").agg(
+        F.sum("nb").alias("n"), F.count_if(F.col("nb") > 0).alias("d_b"), F.max("value").alias("last"),
+        F.min(F.when(F.col("nb") > 0, F.struct("value", "nb"))).alias("least"))
+    rows = cumulative(c_counts, by, "value", ["nc"]).join(F.broadcast(sizes), by).join(F.broadcast(ends), "feature")
+    rows = rows.withColumn("next", F.coalesce("next_value", F.greatest("last", "value")))
+    after = sums.select("feature", F.col("value").alias("next"), (F.col("upto") - F.col("nb")).alias("upto_next"), F.col("area").alias("area_next"))
+    rows = rows.join(sums, ["feature", "value"]).join(after, ["feature", "next"])
+    n, m = F.col("n"), F.col("m")
+    # The rank at which the baseline reaches the group's share, in whole numbers.
+    rank = F.expr("cast(cast(cum_nc as decimal(19)) * cast(n as decimal(18)) + m - 1 as decimal(38)) div cast(m as decimal(19))")
+    crossing = (F.col("upto") < F.col("rank")) & (F.col("rank") <= F.col("upto_next"))
+    rows = materialize(rows.withColumn("rank", rank), "group_sums")
+    found = value_at_rank(sums, rows.where(crossing).select("feature", "rank").distinct())
+    rows = rows.join(found, ["feature", "rank"], "left")
+
+    div = F.try_divide
+    here, then, share = div("upto", n), div("upto_next", n), F.col("cum_nc") / m
+    def above(start: Column, end: Column, before: Column, upto: Column) -> Column:
+        return div(upto - before, n) - share * (end - start)
+
+    whole = above(F.col("value"), F.col("next"), F.col("area"), F.col("area_next"))
+    split = (above(F.col("cross"), F.col("next"), F.col("cross_area"), F.col("area_next"))
+             - above(F.col("value"), F.col("cross"), F.col("area"), F.col("cross_area")))
+    opening = F.col("value") == F.col("first")
+    distance = F.when(crossing, split).otherwise(F.abs(whole)) + F.when(opening, div("area", n)).otherwise(0.0)
+    # The last value's stretch ends with the baseline, where both functions are 1.
+    gap = F.greatest(F.abs(here - share), F.when(F.col("next_value").isNotNull(), F.abs(then - share)),
+                     F.when(opening, div(F.col("upto") - F.col("nb"), n)))
+    js_terms, chi_terms = value_terms()
+    agg = rows.groupBy(*by).agg(
+        *[F.first(c).alias(c) for c in ("n", "m", "d_b", "first", "first_nc", "least")],
+        F.sum(distance).alias("wasserstein_distance"), F.max(gap).alias("ks"), F.sum(js_terms).alias("divergence"),
+        F.sum(chi_terms).alias("chi_square"), F.sum("nb").alias("shared"), F.count_if(F.col("nb") == 0).alias("own"),
     )
-    agg = agg.join(b_stats.select("feature", "std_b"), "feature", "left")
-    pool1 = div(F.col("_nb1") + F.col("_nc1"), n + m)
+    rest = n - F.col("shared")
+    least, first = F.col("least.value"), F.col("first")
+    agg = agg.withColumns({
+        "d": F.col("d_b") + F.col("own"),
+        "divergence": F.col("divergence") + F.coalesce(div(rest, n), F.lit(0.0)) * F.log(F.lit(2.0)),
+        "chi_square": F.col("chi_square") + F.coalesce(div(rest * m, n), F.lit(0.0)),
+        "nb1": F.when(least <= first, F.col("least.nb")).otherwise(0),
+        "nc1": F.when(least < first, 0).otherwise(F.col("first_nc")),
+    })
+    return verdicts(agg.join(b_stats.select("feature", "std_b"), "feature", "left"), group, method)
+
+
+def verdicts(agg: DataFrame, group: list[str], method: str) -> DataFrame:
+    """The test result of each (group, feature) from its sums, with every method's statistic
+    (wasserstein_distance, wasserstein, jensen_shannon, ks, ks_critical)."""
+    div, n, m, d = F.try_divide, F.col("n"), F.col("m"), F.col("d")
+    pool1 = div(F.col("nb1") + F.col("nc1"), n + m)
     spread = F.sqrt(pool1 * (1 - pool1) * (div(F.lit(1.0), n) + div(F.lit(1.0), m)))
-    z = div(div(F.col("_nb1"), n) - div(F.col("_nc1"), m), spread)
+    z = div(div(F.col("nb1"), n) - div(F.col("nc1"), m), spread)
     ks_critical = F.lit(KS_COEFFICIENT) * F.sqrt(div(n + m, n * m))
     wass = F.col("wasserstein_distance") / F.greatest(F.coalesce(F.col("std_b"), F.lit(0.0)), F.lit(STD_FLOOR))
-    d = F.col("d")
+    jensen_shannon = F.sqrt(F.greatest(F.col("divergence") / 2, F.lit(0.0)))
     large = n > LARGE_BASELINE
     auto = (
         F.when(d == 1, "constant")
@@ -155,7 +217,7 @@ def drift_tests(pooled: DataFrame, b_stats: DataFrame, group: list[str] | None =
         F.when(empty, F.lit(None).cast("double"))
         .when(chosen == "constant", F.lit(0.0))
         .when(chosen == "wasserstein", wass)
-        .when(chosen == "jensen_shannon", F.col("jensen_shannon"))
+        .when(chosen == "jensen_shannon", jensen_shannon)
         .when(chosen == "ks", F.col("ks"))
         .when(chosen == "chi_square", F.col("chi_square"))
         .when(chosen == "z", z)
@@ -169,7 +231,8 @@ def drift_tests(pooled: DataFrame, b_stats: DataFrame, group: list[str] | None =
         .when(chosen == "z", F.abs(statistic) > Z_CRITICAL)
     )
     return agg.select(
-        *by,
+        *group,
+        "feature",
         chosen.alias("method"),
         n.cast("bigint").alias("baseline_rows"),
         m.cast("bigint").alias("current_rows"),
@@ -177,16 +240,14 @@ def drift_tests(pooled: DataFrame, b_stats: DataFrame, group: list[str] | None =
         F.coalesce(drifted, F.lit(False)).alias("drifted"),
         F.when(~empty, F.col("wasserstein_distance")).alias("wasserstein_distance"),
         F.when(~empty, wass).alias("wasserstein"),
-        F.when(~empty, F.col("jensen_shannon")).alias("jensen_shannon"),
+        F.when(~empty, jensen_shannon).alias("jensen_shannon"),
         F.when(~empty, F.col("ks")).alias("ks"),
         F.when(~empty, ks_critical).alias("ks_critical"),
     )
 
 
-def all_features(tests: DataFrame, features: list[str] = FEATURES, group: list[str] | None = None) -> DataFrame:
+def all_features(tests: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Make sure every feature has a row (a feature without any value on either side gets an empty test)."""
-    if group:
-        return tests
     spark = tests.sparkSession
     names = spark.createDataFrame([(f,) for f in features], "feature string")
     out = names.join(tests, "feature", "left")
@@ -197,9 +258,15 @@ def all_features(tests: DataFrame, features: list[str] = FEATURES, group: list[s
 
 def column_drift(baseline: DataFrame, current: DataFrame, group: list[str] | None = None,
                  method: str = "auto", features: list[str] = FEATURES) -> DataFrame:
-    """Per (group, feature) drift test between baseline and current values."""
-    pooled, b_stats = drift_counts(baseline, current, group, features)
-    return all_features(drift_tests(pooled, b_stats, group, method), features, group)
+    """Per (group, feature) drift test between baseline and current values.
+
+    ``current`` may carry ``group`` columns (e.g. a week): each group is compared with the whole baseline.
+    """
+    b_counts, b_stats = baseline_counts(baseline, features)
+    c_counts = current_counts(current, list(group or []), features)
+    if group:
+        return grouped_drift_tests(b_counts, b_stats, c_counts, list(group), method)
+    return all_features(drift_tests(pool(b_counts, c_counts), b_stats, method), features)
 
 
 def dataset_drift(tests: DataFrame, group: list[str] | None = None, n_features: int = len(FEATURES),

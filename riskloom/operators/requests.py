@@ -9,6 +9,8 @@ replaced by an empty object, which then fails the numeric type check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,28 @@ RULES: list[tuple[str, str, object]] = [
     ("score_out_of_range", "current_bureau_score", lambda c: (c < 0) | (c > 1)),
 ]
 
+
+
+@dataclass(frozen=True)
+class Contract:
+    """Numeric fields of a request besides its client, their range rules, and which of them may be null or absent."""
+
+    numbers: dict[str, tuple[str, bool]]
+    rules: list[tuple[str, str, object]]
+    optional: frozenset[str] = frozenset()
+
+
+REQUEST = Contract(NUMERIC_FIELDS, RULES)
+
+# Fields that requests carry besides once the bureau, previous-application and point-of-sale features enter the model.
+COUNTS = ["bureau_credits", "active_credits", "months_seen", "known_months", "previous_applications", "pos_loans", "overdue_months"]
+OPTIONAL_NUMBERS = ["debt_ratio", "overdue_share", "worst_status", "approval_rate", "mean_amount", "latest_decision_day", "mean_instalments_left"]
+ENRICHED_REQUEST = Contract(
+    NUMERIC_FIELDS | {f: ("bigint", True) for f in COUNTS} | {f: ("double", False) for f in ["total_debt", *OPTIONAL_NUMBERS]},
+    RULES + [(f"negative_{f}", f, lambda c: c < 0) for f in COUNTS],
+    frozenset(OPTIONAL_NUMBERS),
+)
+
 # The interim explanation the scoring service returns until model explanations ship.
 FIXED_EXPLANATION = [("current_bureau_score", -0.18), ("total_late_payments", 0.12), ("income", -0.05)]
 DECISION_THRESHOLD = 0.3
@@ -67,14 +91,14 @@ def _is_whole(x: Column) -> Column:
     return x == F.floor(x)
 
 
-def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``parsed`` and the six typed request fields; fields that do not convert are NULL.
+def parse_requests(df: DataFrame, payload: str = "payload", contract: Contract = REQUEST) -> DataFrame:
+    """Add ``parsed``, the client and the typed fields of the contract; fields that do not convert are NULL.
 
     The work is staged in separate projections (payload -> object -> field nodes
     -> typed values) so each payload is parsed once per row rather than once per
     field reference.
     """
-    fields = ["client_id", *NUMERIC_FIELDS]
+    fields = ["client_id", *contract.numbers]
     # Of a repeated key the last value counts, as in most JSON readers.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = payload_variant(F.col(payload))
@@ -88,7 +112,7 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
         kinds[f"_text_{f}"] = F.try_variant_get(node, "$", "string")
     staged = staged.withColumns(kinds)
     doubles = {}
-    for f in NUMERIC_FIELDS:
+    for f in contract.numbers:
         kind, text = F.col(f"_kind_{f}"), F.col(f"_text_{f}")
         doubles[f"_double_{f}"] = (
             F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(F.col(f"_node_{f}"), "$", "double"))
@@ -101,7 +125,7 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
             F.col("_present_client_id") & (F.col("_kind_client_id") == "STRING"), F.col("_text_client_id")
         ),
     }
-    for f, (spark_type, whole) in NUMERIC_FIELDS.items():
+    for f, (spark_type, whole) in contract.numbers.items():
         d = F.col(f"_double_{f}")
         ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
         if whole:
@@ -112,22 +136,23 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     return out.drop(*helpers)
 
 
-def validation_errors() -> Column:
+def validation_errors(contract: Contract = REQUEST) -> Column:
     """Sorted reasons a parsed request breaks the schema or the range rules (empty when valid)."""
     reasons = []
-    for name in ["client_id", *NUMERIC_FIELDS]:
+    for name in ["client_id", *contract.numbers]:
         present = F.col(f"_present_{name}")
-        reasons.append(F.when(~present, F.lit(f"missing_{name}")))
+        if name not in contract.optional:
+            reasons.append(F.when(~present, F.lit(f"missing_{name}")))
         reasons.append(F.when(present & F.col(name).isNull(), F.lit(f"bad_type_{name}")))
-    for reason, field, bad in RULES:
+    for reason, field, bad in contract.rules:
         reasons.append(F.when(bad(F.col(field)), F.lit(reason)))
     checked = F.array_sort(F.array_compact(F.array(*reasons)))
     return F.when(F.col("parsed"), checked).otherwise(F.array(F.lit("malformed_json")))
 
 
-def validate_requests(parsed: DataFrame) -> DataFrame:
+def validate_requests(parsed: DataFrame, contract: Contract = REQUEST) -> DataFrame:
     """Add ``errors`` (sorted reasons) and ``valid`` to parsed requests; drop helper columns."""
-    out = parsed.withColumn("errors", validation_errors()).withColumn("valid", F.size("errors") == 0)
+    out = parsed.withColumn("errors", validation_errors(contract)).withColumn("valid", F.size("errors") == 0)
     return out.drop(*[c for c in out.columns if c.startswith("_present_")])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import enrich
 from riskloom.operators import features as feat
+from riskloom.operators.requests import ENRICHED_REQUEST
 from riskloom.sources.tables import read_raw, read_table, write_table
 
 GOLD_TABLE = "gold_credit_features"
@@ -78,7 +79,7 @@ def schema_parity(spark: SparkSession, root: str) -> DataFrame:
 def enriched_gold_features(spark: SparkSession, root: str) -> DataFrame:
     """Gold widened with bureau, bureau history, previous application and point-of-sale aggregates.
 
-    The widened request contract is the gold names plus the added columns; the
+    The columns must be the fields of the widened request contract plus the label; the
     check runs before the gold table is replaced with the wider rows.
     """
     gold = build_gold(spark, root)
@@ -89,5 +90,5 @@ def enriched_gold_features(spark: SparkSession, root: str) -> DataFrame:
         read_raw(spark, root, "pos_cash_balance"),
     )
     wide = enrich.widen(gold, "client_id", sources)
-    write_table(feat.require_schema(wide, feat.EXPECTED_GOLD_NAMES | set(enrich.ENRICHED_COLUMNS)), GOLD_TABLE)
+    write_table(feat.require_schema(wide, {"client_id", "target", *ENRICHED_REQUEST.numbers}), GOLD_TABLE)
     return read_table(spark, GOLD_TABLE)

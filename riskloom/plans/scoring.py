@@ -31,7 +31,7 @@ WINDOW_DAYS = 7
 REPLAYS_TABLE = "applicant_replays"
 
 
-def distinct_requests(raw: DataFrame) -> DataFrame:
+def distinct_requests(raw: DataFrame, contract: requests.Contract = requests.REQUEST) -> DataFrame:
     """One row per request id (its earliest delivery), parsed and validated.
 
     Exact copies are collapsed first (map-side), parsing runs on distinct
@@ -39,7 +39,8 @@ def distinct_requests(raw: DataFrame) -> DataFrame:
     stop at the window instead of being pushed into (and copying) the parse.
     """
     distinct = clean.collapse_copies(raw)
-    return clean.earliest_per_request(requests.validate_requests(requests.parse_requests(distinct)))
+    parsed = requests.parse_requests(distinct, contract=contract)
+    return clean.earliest_per_request(requests.validate_requests(parsed, contract))
 
 
 def score_distinct(validated: DataFrame, threshold: float = requests.DECISION_THRESHOLD) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -9,6 +11,7 @@ import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskloom.operators import explain
 from riskloom.operators import model as mdl
 from riskloom.operators.explain import tree_shapley
 
@@ -65,6 +68,45 @@ def test_tree_shapley_adds_up(spark, tmp_path):
     assert np.allclose(base, base.iloc[0], atol=1e-9)
 
 
+def coalition_shapley(x, arrays):
+    """Contributions by the definition: the expectation of every coalition of features, tree by tree."""
+    count = len(FEATURES)
+
+    def expected(tree, node, row, known):
+        left, right = arrays["left"][tree, node], arrays["right"][tree, node]
+        if left < 0:
+            return arrays["value"][tree, node]
+        feature = arrays["feature"][tree, node]
+        if feature in known:
+            return expected(tree, left if row[feature] <= arrays["threshold"][tree, node] else right, row, known)
+        a, b = arrays["cover"][tree, left], arrays["cover"][tree, right]
+        return (a * expected(tree, left, row, known) + b * expected(tree, right, row, known)) / (a + b)
+
+    found = np.zeros((len(x), count))
+    for i, row in enumerate(x):
+        worth = {s: sum(w * expected(t, 0, row, s) for t, w in enumerate(arrays["weight"]))
+                 for size in range(count + 1) for s in map(frozenset, itertools.combinations(range(count), size))}
+        for known, value in worth.items():
+            for j in set(range(count)) - known:
+                weight = math.factorial(len(known)) * math.factorial(count - len(known) - 1) / math.factorial(count)
+                found[i, j] += weight * (worth[known | {j}] - value)
+    return found
+
+
+def test_tree_shapley_equals_all_coalitions(spark, tmp_path):
+    df = _data(spark).withColumn("weight", F.lit(1.0))
+    arrays = mdl.node_table(spark, mdl.fit(df, 4, depth=5), str(tmp_path / "trees"))
+    x = df.select(*FEATURES).limit(25).toPandas().to_numpy(dtype=float)
+    x[3, 0] = x[4, 4] = np.nan
+    assert np.allclose(explain.contributions(x, explain.leaf_tables(arrays, len(FEATURES))), coalition_shapley(x, arrays), atol=1e-12)
+
+
+def test_largest_contributions_break_ties_by_name(spark):
+    rows = [("b", -0.5), ("a", 0.5), ("d", 0.1), ("c", -2.0), ("e", 0.0)]
+    df = spark.createDataFrame([(rows,)], "impacts array<struct<feature:string,impact:double>>")
+    assert [tuple(r) for r in df.select(explain.largest(F.col("impacts"))).first()[0]] == [("c", -2.0), ("a", 0.5), ("b", -0.5)]
+
+
 def test_best_round_patience():
     curve = pd.DataFrame({"round": range(1, 51), "auc": [0.5 + 0.01 * min(r, 10) for r in range(1, 51)]})
     assert mdl.best_round(curve, patience=30) == (10, True)
