@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import random
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators import drift
 
@@ -60,3 +65,28 @@ def test_histogram_bins(spark):
     got = {r["bin"]: (r["baseline_count"], r["current_count"])
            for r in drift.histogram(b, c, features=["income"]).collect()}
     assert got == {0: (0, 1), 1: (1, 0), 2: (0, 1), 6: (1, 0), 10: (1, 1), 11: (0, 1)}
+
+
+def test_many_groups_equal_one_comparison_each(spark):
+    """Every statistic of every group, on made-up values with ties, gaps, disjoint ranges and few values."""
+    rnd = random.Random(8)
+    features = ["smooth", "ties", "few", "two", "same", "apart", "baseline_only", "current_only"]
+
+    def row(shift):
+        return (rnd.gauss(shift, 1), float(rnd.randrange(9) + shift), float(rnd.choice([1, 2, 4])), float(rnd.random() < 0.3 + 0.2 * shift), 7.0,
+                rnd.random() - 5 + 20 * (shift > 1))
+
+    schema = ", ".join(f"{f} double" for f in features)
+    for size in (40, 1200):
+        base = spark.createDataFrame([(*row(0), float(rnd.randrange(3)), None) for _ in range(size)], schema)
+        groups = {g: spark.createDataFrame([(*row(g), None, float(g)) for _ in range(30 + g)], schema) for g in range(3)}
+        current = functools.reduce(DataFrame.unionByName, [df.withColumn("group", F.lit(g)) for g, df in groups.items()])
+        got = {(r["group"], r["feature"]): r.asDict() for r in drift.column_drift(base, current, ["group"], features=features).collect()}
+        assert len(got) == 3 * (len(features) - 1)  # no group has a value of the one that only the baseline has
+        for g, df in groups.items():
+            for want in drift.column_drift(base, df, features=features).collect():
+                if want["feature"] == "baseline_only":
+                    continue
+                for name, value in want.asDict().items():
+                    found = got[g, want["feature"]][name]
+                    assert found == value or math.isclose(found, value, rel_tol=1e-9, abs_tol=1e-9), (size, g, want["feature"], name, found, value)
