@@ -55,7 +55,7 @@ def recent_spend(cards: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
 
 
 def approx_income_cap(apps: DataFrame, q: float = INCOME_QUANTILE) -> DataFrame:
-    """One row: a q-quantile of income whose rank error is at most n / 1000, and n.
+    """One row: a q-quantile of income whose rank error is at most n / 1000 (NULL without incomes), and n.
 
     Spark's sketch answers at position ceil(q n), which on small tables lies
     outside that band; the nearest-rank order statistic is always inside it when
@@ -63,8 +63,8 @@ def approx_income_cap(apps: DataFrame, q: float = INCOME_QUANTILE) -> DataFrame:
     the exact quantile (no value list is gathered into one task).
     """
     income = apps.select(nan_to_null("AMT_INCOME_TOTAL").alias("income"))
-    return nearest_rank_quantiles(income, "income", [q]).select(
-        F.col("value").alias("income_cap"), F.col("n_values").cast("bigint").alias("n_values")
+    return nearest_rank_quantiles(income, "income", [q]).agg(
+        F.max("value").alias("income_cap"), F.coalesce(F.max("n_values"), F.lit(0)).cast("bigint").alias("n_values")
     )
 
 

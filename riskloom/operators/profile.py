@@ -41,6 +41,12 @@ def class_weight(df: DataFrame, label: str = "TARGET") -> DataFrame:
     ).withColumn("scale_pos_weight", F.try_divide(F.col("negatives").cast("double"), F.col("positives")))
 
 
+def every(rows: DataFrame, column: str, names: list) -> DataFrame:
+    """``rows`` with one for each of ``names`` in ``column``, also where there is nothing to say about it."""
+    named = rows.sparkSession.createDataFrame([(n,) for n in names], rows.select(column).schema)
+    return named.join(rows, column, "left")
+
+
 def profile_long(apps: DataFrame) -> DataFrame:
     """(feature, value) rows of raw income, fractional age and unfilled bureau score."""
     wide = apps.select(
@@ -69,7 +75,7 @@ def numeric_profile(apps: DataFrame, exact: bool = True) -> DataFrame:
         med = nearest_rank_quantiles(long, "value", [0.5], by=["feature"]).select(
             "feature", F.col("value").alias("median_value")
         )
-    return ranges.join(med, "feature").select(
+    return every(ranges.join(med, "feature"), "feature", ["income", "age", "current_bureau_score"]).select(
         "feature",
         _truncate_age("min_value").alias("min_value"),
         _truncate_age("median_value").alias("median_value"),
@@ -126,7 +132,7 @@ def balance_window_profile(cards: DataFrame, months: int = RECENT_MONTHS) -> Dat
 
 def income_quantiles(apps: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact, linearly interpolated income quantiles, one row per q."""
-    return exact_quantiles(apps.select(nan_to_null("AMT_INCOME_TOTAL").alias("income")), "income", list(qs))
+    return every(exact_quantiles(apps.select(nan_to_null("AMT_INCOME_TOTAL").alias("income")), "income", list(qs)), "q", list(qs))
 
 
 def data_profile(apps: DataFrame, installments: DataFrame, cards: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def data_profile(apps: DataFrame, installments: DataFrame, cards: DataFrame) ->
         "series", F.col("value").alias("median")
     )
     ranges = series.groupBy("series").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    stats = ranges.join(medians, "series", "left")
+    stats = every(ranges.join(medians, "series", "left"), "series", ["income", "age", "delay", "balance_recent"])
     trunc_age = F.when(F.col("series") == "age", F.col("v").cast("long").cast("double")).otherwise(F.col("v"))
     figures = stats.select(
         "series",
