@@ -9,9 +9,10 @@ import random
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
-from riskloom.operators import explain
+from riskloom.operators import calibrate, explain
 from riskloom.operators import model as mdl
 from riskloom.operators.explain import tree_shapley
 
@@ -133,19 +134,14 @@ def test_missing_income_gets_no_probability(spark):
     assert row["probability_of_default"] is None
 
 
-def test_isotonic_calibration_laws(spark):
-    from pyspark.ml.regression import IsotonicRegression
-
+def test_calibration_equals_one_pass_over_all_rows(spark):
+    """Pools found in ranges and merged are those of Spark's own isotonic regression; scores repeat here."""
     rng = random.Random(2)
-    rows = []
-    for i in range(400):
-        raw = round(rng.random(), 2)
-        rows.append((i, raw, 1.0 if rng.random() < raw * 0.3 else 0.0))
-    df = spark.createDataFrame(rows, "client_id long, raw_probability double, target double")
-    iso = IsotonicRegression(featuresCol="raw_probability", labelCol="target",
-                             predictionCol="calibrated_probability").fit(df)
-    out = iso.transform(df).toPandas()
-    assert abs(out["calibrated_probability"].mean() - out["target"].mean()) < 1e-9
-    ordered = out.sort_values("raw_probability")
-    assert (np.diff(ordered["calibrated_probability"].to_numpy()) >= -1e-12).all()
-    assert (out.groupby("raw_probability")["calibrated_probability"].nunique() == 1).all()
+    rows = [(i, raw := round(rng.random(), 2 + i % 2), int(rng.random() < raw * 0.3)) for i in range(3000)]
+    df = spark.createDataFrame([*rows, (-1, None, 1)], "client_id long, raw_probability double, target int").repartition(5)
+    got = calibrate.calibrate(df, "raw_probability", "target").toPandas().set_index("client_id")["calibrated_probability"]
+    doubles = df.where("client_id >= 0").withColumn("target", F.col("target").cast("double"))
+    own = IsotonicRegression(featuresCol="raw_probability", labelCol="target", predictionCol="expected").fit(doubles).transform(doubles).toPandas()
+    assert np.isnan(got[-1]) and len(got) == 3001
+    assert np.allclose(got[own["client_id"]].to_numpy(), own["expected"].to_numpy(), atol=1e-12)
+    assert calibrate.calibrate(df.limit(0), "raw_probability", "target").count() == 0
