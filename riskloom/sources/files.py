@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, columns: list[str] | None = None,
@@ -28,7 +29,12 @@ def fingerprint_aggregates(df: DataFrame) -> list:
     Each row is encoded canonically as JSON (NaN and NULL encode differently),
     hashed with MD5, and the two 64-bit halves of the hashes are summed exactly.
     """
-    row_hash = F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    # JSON shows times to the millisecond, in the session's time zone.
+    exact = [
+        (F.unix_micros(F.col(f"`{f.name}`")) if isinstance(f.dataType, TimestampType) else F.col(f"`{f.name}`")).alias(f.name)
+        for f in df.schema.fields
+    ]
+    row_hash = F.md5(F.to_json(F.struct(*exact)))
     hi = F.conv(F.substring(row_hash, 1, 16), 16, 10).cast("decimal(20,0)")
     lo = F.conv(F.substring(row_hash, 17, 16), 16, 10).cast("decimal(20,0)")
     return [

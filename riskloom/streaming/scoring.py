@@ -1,12 +1,12 @@
 """Streaming request scoring: validate, score and log requests as they arrive.
 
-One streaming query reads request files as they land, keeps the first delivery
-of every request id (``dropDuplicates`` on the id: the state holds only ids, in
-the state store), parses and validates with the same column logic as the batch
-job, and writes every distinct request with its verdict to one file sink
-partitioned by log date. The file sink and the checkpoint make the output
-exactly-once across stops and restarts. Scored requests, the quarantine and the
-prediction log are views of that sink.
+One streaming query reads request files as they land, keeps the earliest delivery of every
+request id, and parses, validates and scores with the same logic as the batch job. Every
+distinct request goes with its verdict to one sink partitioned by log date. A request that
+the sink already holds is left out, so neither a later delivery nor a batch that runs again
+after a failure repeats it, and no ids are kept as state: all deliveries of a request carry
+the same send time, so only its date is looked through. Scored requests, the quarantine and
+the prediction log are views of the sink.
 """
 
 from __future__ import annotations
@@ -17,12 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import REQUEST_FIELDS, decision, utc_date
 from riskloom.operators import requests
-from riskloom.sources.tables import RAW_SCHEMAS
-
-SINK_COLUMNS = [
-    "request_id", "sent_at", "received_at", "channel", "log_date", "valid", "errors", *REQUEST_FIELDS,
-    "probability_of_default", "decision", "explanation",
-]
+from riskloom.plans.scoring import append_log, distinct_requests
+from riskloom.sources.tables import RAW_SCHEMAS, materialize
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,11 +29,9 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def scored_stream(raw: DataFrame) -> DataFrame:
-    """Distinct requests (first delivery wins) with verdict, typed fields, and score when valid."""
-    first = raw.dropDuplicates(["request_id"])
-    validated = requests.validate_requests(requests.parse_requests(first))
-    scored = requests.with_interim_probability(validated, "_p")
+def scored_requests(raw: DataFrame) -> DataFrame:
+    """Distinct requests (earliest delivery wins) with verdict, typed fields, and score when valid."""
+    scored = requests.with_interim_probability(distinct_requests(raw), "_p")
     return scored.select(
         "request_id", "sent_at", "received_at", "channel",
         utc_date("sent_at").alias("log_date"),
@@ -50,16 +44,13 @@ def scored_stream(raw: DataFrame) -> DataFrame:
 
 def start_scoring(spark: SparkSession, source: str, sink: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the scoring stream from ``source`` into the file sink ``sink``."""
-    out = scored_stream(request_stream(spark, source, max_files_per_trigger))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("log_date")
-        .outputMode("append")
-    )
+    """Start the scoring stream from ``source`` into the folder ``sink``."""
+    def per_batch(batch: DataFrame, _: int) -> None:
+        append_log(spark, materialize(scored_requests(batch), "scored_batch"), sink)
+
+    writer = request_stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(sink)
+    return writer.foreachBatch(per_batch).start()
 
 
 def run_scoring(spark: SparkSession, source: str, sink: str, checkpoint: str,

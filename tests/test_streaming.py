@@ -45,6 +45,24 @@ def test_scoring_stream_restart_matches_batch(spark, tmp_path):
     assert {r.request_id for r in scoring.quarantined(spark, sink).collect()} == {41, 42}
 
 
+def test_earliest_delivery_counts(spark, tmp_path):
+    """Made-up deliveries of one request with different contents, the later one first in the file and another in a later batch."""
+    land, sink, ckpt = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+    def delivery(i, hours, score):
+        row = _request(i, i, score=score)
+        return (*row[:2], row[2] + dt.timedelta(hours=hours), *row[3:])
+
+    first = [delivery(i, hours, score) for i in range(8) for hours, score in ((30, 0.9), (0, 0.2), (5, 0.6))]
+    for rows in (first, [delivery(i, 40, 1.0) for i in range(9)]):
+        spark.createDataFrame(rows, "request_id long, sent_at timestamp, received_at timestamp, channel string, payload string").coalesce(
+            1).write.mode("append").parquet(land)
+        scoring.run_scoring(spark, land, sink, ckpt)
+    got = {r["request_id"]: r["current_bureau_score"] for r in scoring.prediction_log(spark, sink).collect()}
+    assert got == {**dict.fromkeys(range(8), 0.2), 8: 1.0}
+    assert scoring.prediction_log(spark, sink).count() == 9
+
+
 def test_ingest_is_exactly_once(spark, tmp_path):
     land, bronze, ckpt = str(tmp_path / "land"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
     rows = [_request(i, i) for i in range(10)] + [_request(1, 1)]
