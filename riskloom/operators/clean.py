@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def silver(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Typed silver rows: NaN to NULL in floating columns, NULL keys dropped, one row per key.
-
-    Returns (silver rows, one-row count of dropped rows). When a key repeats,
-    identical rows collapse and one of the remaining versions is kept.
-    """
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """``df`` with NULL in place of NaN in its floating columns, all else unchanged."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
         cols.append(c.alias(f.name))
-    typed = df.select(*cols)
+    return df.select(*cols)
+
+
+def silver(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Typed silver rows: NaN to NULL in floating columns, NULL keys dropped, one row per key.
+
+    Returns (silver rows, one-row count of dropped rows). When a key repeats,
+    identical rows collapse and one of the remaining versions is kept.
+    """
+    typed = nan_as_null(df)
     kept = typed.where(F.col(key).isNotNull()).dropDuplicates([key])
     dropped = df.agg(F.count(F.lit(1)).alias("input_rows")).select(
         "input_rows", (F.col("input_rows") - kept.agg(F.count(F.lit(1))).scalar()).alias("dropped_rows")

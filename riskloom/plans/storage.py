@@ -61,14 +61,18 @@ def bronze_table(spark: SparkSession, name: str) -> DataFrame:
     return read_table(spark, f"{BRONZE_PREFIX}{name}")
 
 
+def stored_gold(spark: SparkSession, prefix: str) -> DataFrame:
+    """Gold rows from the stored tables of a layer, their column names checked."""
+    return require_schema(gold_features(
+        read_table(spark, f"{prefix}application_train").select(*APP_COLUMNS),
+        read_table(spark, f"{prefix}installments_payments").select(*PAYMENT_COLUMNS),
+        read_table(spark, f"{prefix}credit_card_balance").select(*CARD_COLUMNS),
+    ))
+
+
 def gold_from_bronze(spark: SparkSession) -> DataFrame:
     """Build gold from the bronze tables, check its column names, replace the gold table, and read it back."""
-    gold = gold_features(
-        bronze_table(spark, "application_train").select(*APP_COLUMNS),
-        bronze_table(spark, "installments_payments").select(*PAYMENT_COLUMNS),
-        bronze_table(spark, "credit_card_balance").select(*CARD_COLUMNS),
-    )
-    write_table(require_schema(gold), GOLD_TABLE)
+    write_table(stored_gold(spark, BRONZE_PREFIX), GOLD_TABLE)
     return read_table(spark, GOLD_TABLE)
 
 
