@@ -35,9 +35,11 @@ LONE_SPACE = re.compile(r" (?!\s)(?<!\s )")
 NEW_CHARACTERS = re.compile("[\u0870-\u08ff\u0c00-\u0cff\u1c80-\u1cff\u2c00-\u2e7f\ua7c0-\ua7ff\U00010000-\U0010ffff]")
 # A word end is one symbol of its own: the byte's code plus this.
 WORD_END = 0x100
-# Pieces up to this length are remembered; longer ones are rarely met again.
+# Pieces up to this length are remembered; longer ones are rarely met again. The bounds keep each
+# table of a Python worker under about 50 MB.
 REMEMBERED_LENGTH = 80
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 400_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -76,8 +78,6 @@ class Merges:
         self.length = [len(f) for f in self.form]
         self.pairs: dict[int, bool] = {}
         self.tokens = {form: token for token, form in enumerate(self.form) if form and self.reachable(token)}
-        self.longest = max(map(len, self.tokens))
-        self.prefixes: dict[str, tuple[int, bytes]] = {}
         self.automaton = ahocorasick.Automaton()
         for form, token in self.tokens.items():
             self.automaton.add_word(form, token)
@@ -92,6 +92,8 @@ class Merges:
         key = a * self.size + b
         known = self.pairs.get(key)
         if known is None:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
+                self.pairs.clear()
             known = self.pairs[key] = self._apart(a, b, inf)
         return known
 
@@ -134,38 +136,26 @@ class Merges:
                 at -= self.length[tokens.pop()]
         return tokens
 
-    def prefix_counts(self, symbols: str) -> bytes | list[int]:
+    def prefix_counts(self, symbols: str) -> list[int]:
         """Number of tokens of every prefix of one piece, the empty one included.
 
-        Pieces share their beginnings, so the last token and the counts of a short prefix are
-        kept, and only what follows the longest known one is worked out.
+        The automaton gives the tokens that end at each place; exactly one of them can follow the
+        last token of what stands before it.
         """
-        known, head = self.prefixes, symbols[:REMEMBERED_LENGTH]
-        if len(known) >= REMEMBERED_PIECES:
-            known.clear()
-        known[""] = -1, b"\0"
-        found = len(head)
-        while head[:found] not in known:
-            found -= 1
-        counts = known[head[:found]][1]
-        for end in range(found + 1, len(head) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.tokens.get(head[start:end])
-                if token is not None and (not start or self.compatible(known[head[:start]][0], token)):
-                    break
-            counts += bytes([counts[start] + 1])
-            known[head[:end]] = token, counts
-        if len(head) == len(symbols):
-            return counts
-        last, count = [known[head[:end]][0] for end in range(len(head) + 1)], list(counts)
-        for end in range(len(head) + 1, len(symbols) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.tokens.get(symbols[start:end])
-                if token is not None and (not start or self.compatible(last[start], token)):
-                    break
-            last.append(token)
-            count.append(count[start] + 1)
-        return count
+        last, counts = [-1], [0]
+        length, known, size = self.length, self.pairs, self.size
+        for end, token in self.automaton.iter(symbols):
+            if end + 1 == len(counts):
+                start = end + 1 - length[token]
+                if start:
+                    fits = known.get(last[start] * size + token)
+                    if fits is None:
+                        fits = self.compatible(last[start], token)
+                    if not fits:
+                        continue
+                last.append(token)
+                counts.append(counts[start] + 1)
+        return counts
 
 
 @lru_cache(maxsize=2)
@@ -229,7 +219,7 @@ class TextPieces:
 
 
 class TextEncoder(TextPieces):
-    """Whole texts to token ids, as little-endian unsigned 32-bit integers, and back.
+    """Whole texts to token ids, as little-endian unsigned 32-bit integers.
 
     Strings of special tokens inside a text stand for those tokens, which is the
     libraries' default.
@@ -239,11 +229,6 @@ class TextEncoder(TextPieces):
         super().__init__(path)
         self.piece_ids = Remembered(lambda piece: array("I", self.merges.encode(piece)).tobytes())
         self.chunk_ids = Remembered(lambda chunk: self._chunk(" " + chunk))
-        strings = [b""] * self.merges.size
-        for text, token in (self.merges.vocabulary | self.merges.special).items():
-            strings[token] = text.encode() + b" "
-        self.strings = np.frombuffer(b"".join(strings), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, strings)])
 
     def _chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.piece_ids.__getitem__, self.pieces(chunk)))
@@ -260,8 +245,22 @@ class TextEncoder(TextPieces):
                 ids.extend(map(self.chunk_ids.__getitem__, rest))
         return b"".join(ids)
 
-    def decode_strings(self, ids: bytes) -> bytes:
-        """Vocabulary strings of the tokens with a space between, in UTF-8, cut from one table by offsets."""
+
+class TokenStrings:
+    """The strings of a tokenizer file's tokens in one table, which offsets cut."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        tokens = settings["model"]["vocab"] | {t["content"]: t["id"] for t in settings["added_tokens"]}
+        strings = [b""] * (max(tokens.values()) + 1)
+        for text, token in tokens.items():
+            strings[token] = text.encode() + b" "
+        self.strings = np.frombuffer(b"".join(strings), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, strings)])
+
+    def decode(self, ids: bytes) -> bytes:
+        """Strings of the tokens with a space between, in UTF-8."""
         tokens = np.frombuffer(ids, "<u4")
         if not len(tokens):
             return b""
@@ -289,3 +288,9 @@ def lower_case_words(text: str) -> list[str]:
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, built once per Python process."""
     return TextEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def token_strings(path: str) -> TokenStrings:
+    """The decoding table of a tokenizer file, built once per Python process."""
+    return TokenStrings(path)

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,15 +34,44 @@ END_TOKEN = 2
 LARGE = 1 / 8
 # Groups of equal cardinality that large documents are cut into.
 GROUPS = 256
+# The tokenizer's pattern looks back over white space step by step and fails on very long runs of it.
+LONG_SPACES = regex.compile(r"\p{White_Space}{10000,}")
+
+
+class ByteLevelEncoder:
+    """Whole texts to the ids of a byte-level tokenizer file whose ids are in merge order."""
+
+    def __init__(self, path: str):
+        rules = merges(path)
+        special = set(rules.special.values())
+        ranks = {form.encode("latin-1"): token for token, form in enumerate(rules.form) if token not in special}
+        self.special = tuple(rules.special)
+        self.texts, self.spaces = (
+            tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=rules.special)
+            for pattern in (BYTE_LEVEL_WORDS.pattern, r"\s+")
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids; strings of special tokens inside the text stand for those tokens.
+
+        A long run of white space is encoded on its own. Its last character belongs to what
+        follows, unless that is the text's end or a special token.
+        """
+        found, start = [], 0
+        for run in LONG_SPACES.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            found.append(self.texts.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+            found.append(self.spaces.encode_to_numpy(text[run.start() : end]))
+            start = end
+        return np.concatenate([*found, self.texts.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 @lru_cache(maxsize=1)
-def byte_level_encoder(path: str) -> tiktoken.Encoding:
-    """Encoder of a byte-level tokenizer file whose ids are in merge order, built once per Python process."""
-    rules = merges(path)
-    special = set(rules.special.values())
-    ranks = {form.encode("latin-1"): token for token, form in enumerate(rules.form) if token not in special}
-    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_WORDS.pattern, mergeable_ranks=ranks, special_tokens=rules.special)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The encoder of a tokenizer file, built once per Python process."""
+    return ByteLevelEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -57,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGT
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), END_TOKEN).astype("<u4")
+                ids = np.append(encoder.encode(text), END_TOKEN).astype("<u4")
                 cuts = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(cuts):

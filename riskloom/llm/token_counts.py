@@ -29,6 +29,12 @@ class PrefixCounter(TextPieces):
     def __init__(self, path: str):
         super().__init__(path)
         self.chunk_counts = Remembered(lambda chunk: self._chunk(" " + chunk))
+        self.piece_counts = Remembered(self._piece)
+
+    def _piece(self, piece: str) -> bytes | list[int]:
+        """Token counts of a piece's prefixes; those of a short piece fit into a byte each."""
+        counts = self.merges.prefix_counts(piece)
+        return bytes(counts) if len(counts) < 0x100 else counts
 
     def _chunk(self, chunk: str) -> bytes:
         """Counts after each character of a chunk, as unsigned 32-bit integers.
@@ -39,16 +45,16 @@ class PrefixCounter(TextPieces):
         counts = array("I")
         before, spaces = 0, ""
         for piece in self.pieces(chunk):
-            own = self.merges.prefix_counts(piece)
+            own = self.piece_counts[piece]
             if piece.isascii():
                 text = piece
-                counts.extend([before + n for n in own[1:]])
+                counts.extend([before + n for n in own[1:]] if before else own[1:])
             else:
                 text = piece.encode("latin-1").decode()
                 counts.extend([before + own[end] for end in accumulate(len(c.encode()) for c in text)])
             if spaces and text[0].isspace():
                 run = spaces + text[0].encode().decode("latin-1")
-                joined = self.merges.prefix_counts(run)[-1] - self.merges.prefix_counts(spaces)[-1]
+                joined = self.piece_counts[run][-1] - self.piece_counts[spaces][-1]
                 counts[-len(text)] = before + joined
             elif text in CONTRACTIONS:
                 counts[-2] = before + 2
