@@ -2,7 +2,7 @@
 
 Each language gives every piece of a fixed public vocabulary a probability. The
 probability of a word in a language is the sum over all ways to cut it into pieces,
-which a forward pass along its characters adds up. The piece probabilities are fitted
+which a forward pass along its characters adds up, for many words at a time. The piece probabilities are fitted
 by expectation maximization on a bounded sample of labelled documents.
 """
 
@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from math import log
+from itertools import chain, pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import Remembered, tokenizer_path
+from riskloom.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES, tokenizer_path
 from riskloom.llm.tables import documents, whole_text
 from riskloom.sources.tables import materialize
 
@@ -31,6 +33,8 @@ ITERATIONS = 3
 SMOOTHING = 0.05
 # Probability of a character that no piece covers, the same in all languages.
 UNCOVERED = 1e-9
+# Texts, and words, are worked on in groups of about so many characters.
+GROUP_CHARACTERS = 200_000
 LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 
@@ -50,66 +54,115 @@ def words(text: str) -> list[str]:
     return found if any(map(str.isalpha, "".join(found))) else []
 
 
+def in_groups(texts: Iterable[str], characters: int = GROUP_CHARACTERS) -> Iterator[list[str]]:
+    """Texts in groups of about so many characters; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > characters:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+class Segmentations:
+    """All ways to cut words into pieces, as edges between the places before and after each piece.
+
+    Many words are worked on together: the sums of all places at one distance from the words'
+    beginnings are added up at once. ``weights`` have a row per piece and a column per language, as
+    natural logarithms; a last row is for characters that no piece covers.
+    """
+
+    def __init__(self, pieces: Iterable[str]):
+        self.automaton = ahocorasick.Automaton()
+        lengths = []
+        for piece in pieces:
+            self.automaton.add_word(piece, len(lengths))
+            lengths.append(len(piece))
+        self.automaton.make_automaton()
+        self.lengths = np.array([*lengths, 1])
+
+    def edges(self, words: list[str]) -> None:
+        """Find the pieces of ``words``. A line end before each word stands for the place where it begins."""
+        text = "".join(f"\n{WORD_START}{word}" for word in words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        self.last = np.cumsum(sizes) - 1
+        first = self.last - sizes + 1
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        characters = np.delete(np.arange(len(text)), first)
+        self.ends = np.concatenate([found[:, 0], characters])
+        self.pieces = np.concatenate([found[:, 1], np.full(len(characters), len(self.lengths) - 1)])
+        self.starts = self.ends - self.lengths[self.pieces]
+        self.word = np.repeat(np.arange(len(words)), sizes)
+        self.done = np.arange(len(text)) - first[self.word]
+        self.left = self.last[self.word] - np.arange(len(text))
+
+    def sums(self, weights: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed weights of all paths to each place, which lies ``steps`` characters along."""
+        order = np.lexsort((targets, steps[targets]))
+        sources, targets, weights = sources[order], targets[order], weights[self.pieces[order]]
+        begins = np.flatnonzero(np.diff(targets, prepend=-1))
+        places = targets[begins]
+        levels = [*np.flatnonzero(np.diff(steps[places], prepend=-1)), len(begins)]
+        begins = np.append(begins, len(targets))
+        sums = np.zeros((len(steps), weights.shape[1]))
+        for a, b in pairwise(levels):
+            own = slice(begins[a], begins[b])
+            sums[places[a:b]] = np.logaddexp.reduceat(sums[sources[own]] + weights[own], begins[a:b] - begins[a])
+        return sums
+
+    def log_likelihoods(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each word's probability in each language, over all its segmentations."""
+        self.edges(words)
+        return self.sums(weights, self.starts, self.ends, self.done)[self.last]
+
+    def expected_counts(self, words: list[str], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in ``counts`` occurrences of the words, in one language."""
+        self.edges(words)
+        ahead = self.sums(weights, self.starts, self.ends, self.done)[:, 0]
+        behind = self.sums(weights, self.ends, self.starts, self.left)[:, 0]
+        word = self.word[self.ends]
+        share = np.exp(ahead[self.starts] + weights[self.pieces, 0] + behind[self.ends] - ahead[self.last][word])
+        return np.bincount(self.pieces, share * counts[word], len(self.lengths))[:-1]
+
+
+def log_weights(chances: np.ndarray) -> np.ndarray:
+    """Weights of pieces by their probabilities, and of uncovered characters."""
+    return np.log(np.vstack([chances, np.full(chances.shape[1], UNCOVERED)]))
+
+
 class Pieces:
-    """Probabilities of pieces in each language: ``table[piece]`` has one per language."""
+    """Likelihoods of texts by the pieces' probabilities: ``table[piece]`` has one per language."""
 
     def __init__(self, table: dict[str, tuple[float, ...]], languages: int):
         self.languages = languages
-        # Every ending of a piece has an entry, empty if it is no piece, so a search knows when to stop.
-        self.endings = {piece[i:]: () for piece in table for i in range(len(piece))} | table
-        self.scores = Remembered(lambda word: np.array(self.log_likelihood(word), "<f8").tobytes())
-
-    def forward(self, marked: str) -> tuple[list[list[float]], list[float]]:
-        """Summed probability of each prefix and language, scaled; and the logarithms of the scales."""
-        sums, scales = [[1.0] * self.languages], [0.0]
-        for end in range(1, len(marked) + 1):
-            total = [UNCOVERED * p for p in sums[end - 1]]
-            for start in range(end - 1, -1, -1):
-                chances = self.endings.get(marked[start:end])
-                if chances is None:
-                    break
-                if chances:
-                    before = sums[start]
-                    if scales[start] != scales[end - 1]:
-                        shift = np.exp(scales[start] - scales[end - 1])
-                        before = [p * shift for p in before]
-                    total = [t + p * c for t, p, c in zip(total, before, chances, strict=True)]
-            largest = max(total)
-            scale = scales[end - 1]
-            if largest < 1e-100:
-                total, scale = [t / largest for t in total], scale + log(largest)
-            sums.append(total)
-            scales.append(scale)
-        return sums, scales
-
-    def log_likelihood(self, word: str) -> list[float]:
-        """Natural logarithm of the word's probability in each language, over all its segmentations."""
-        sums, scales = self.forward(WORD_START + word)
-        return [log(max(p, 1e-300)) + scales[-1] for p in sums[-1]]
-
-    def text_scores(self, text: str) -> np.ndarray | None:
-        """Log-likelihood of a whole text in each language; none without letters."""
-        found = words(text)
-        if not found:
-            return None
-        return np.frombuffer(b"".join(map(self.scores.__getitem__, found)), "<f8").reshape(-1, self.languages).sum(0)
-
-
-def expected_counts(word: str, count: int, pieces: dict[str, float], longest: int, sums: Counter) -> None:
-    """Add how often each piece is expected in ``count`` occurrences of a word, over all its segmentations."""
-    marked = WORD_START + word
-    n = len(marked)
-    edges = [(s, e, p) for e in range(1, n + 1) for s in range(max(0, e - longest), e)
-             if (p := pieces.get(marked[s:e], UNCOVERED if e - s == 1 else 0.0))]
-    ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-    for s, e, p in edges:
-        ahead[e] += ahead[s] * p
-    for s, e, p in reversed(sorted(edges)):
-        behind[s] += behind[e] * p
-    if ahead[n]:
-        for s, e, p in edges:
-            if p != UNCOVERED:
-                sums[marked[s:e]] += count * ahead[s] * p * behind[e] / ahead[n]
+        self.segmentations = Segmentations(table)
+        self.weights = log_weights(np.array(list(table.values())).reshape(-1, languages))
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, found: set[str]) -> None:
+        """Work out words not met before."""
+        for group in in_groups(found - self.known.keys()):
+            scores = self.segmentations.log_likelihoods(group, self.weights)
+            self.known.update(zip(group, map(np.ndarray.tobytes, scores), strict=True))
+
+    def text_scores(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Log-likelihood of each whole text in each language; none without letters."""
+        found = [words(text) for text in texts]
+        distinct = set(chain.from_iterable(found))
+        self.learn(distinct)
+        scores = [
+            np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<f8").reshape(-1, self.languages).sum(0) if own else None
+            for own in found
+        ]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        for word in distinct:
+            if len(word) > REMEMBERED_LENGTH:
+                self.known.pop(word, None)
+        return scores
 
 
 def fit(labelled: DataFrame, model: str, fit_documents: int = FIT_DOCUMENTS) -> tuple[list[str], dict[str, tuple[float, ...]]]:
@@ -128,33 +181,38 @@ def fit(labelled: DataFrame, model: str, fit_documents: int = FIT_DOCUMENTS) ->
         counts: Counter[tuple[str, str]] = Counter()
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                counts.update((lang, word) for word in words(text) if len(word) <= 40)
+                counts.update((lang, word) for word in words(text))
         if counts:
             langs, found = zip(*counts, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(found), pa.array(list(counts.values()))], ["lang", "word", "n"])
 
     counted = chosen.select("lang", "text").mapInArrow(count_words, "lang string, word string, n long")
     counted = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+    names = list(vocabulary(model))
     # At first, all pieces are equally likely.
-    chances = {lang: dict.fromkeys(vocabulary(model), 1 / len(vocabulary(model))) for lang in languages}
+    chances = np.full((len(names), len(languages)), 1 / len(names))
     for _ in range(ITERATIONS):
-        def expect(batches, chances=chances):
-            longest = max(map(len, vocabulary(model)))
-            sums: dict[str, Counter[str]] = {lang: Counter() for lang in languages}
+        def expect(batches, weights=log_weights(chances)):
+            segmentations = Segmentations(vocabulary(model))
+            sums = np.zeros((len(languages), len(names)))
             for batch in batches:
+                found: dict[str, dict[str, int]] = {}
                 for lang, word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    expected_counts(word, n, chances[lang], longest, sums[lang])
-            rows = [(lang, piece, n) for lang, own in sums.items() for piece, n in own.items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), ["lang", "piece", "n"])
-
-        sums = {lang: dict.fromkeys(vocabulary(model), SMOOTHING) for lang in languages}
-        expected = counted.mapInArrow(expect, "lang string, piece string, n double").groupBy("lang", "piece")
+                    found.setdefault(lang, {})[word] = n
+                for lang, counts in found.items():
+                    i = languages.index(lang)
+                    for group in in_groups(counts):
+                        n = np.array([counts[word] for word in group])
+                        sums[i] += segmentations.expected_counts(group, n, weights[:, i : i + 1])
+            lang, piece = np.nonzero(sums)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (lang, piece, sums[lang, piece]))), ["lang", "piece", "n"])
+
+        sums = np.full_like(chances, SMOOTHING)
+        expected = counted.mapInArrow(expect, "lang long, piece long, n double").groupBy("lang", "piece")
         for r in expected.agg(F.sum("n").alias("n")).collect():
-            sums[r["lang"]][r["piece"]] += r["n"]
-        totals = {lang: sum(own.values()) for lang, own in sums.items()}
-        chances = {lang: {piece: n / totals[lang] for piece, n in own.items()} for lang, own in sums.items()}
-    return languages, {piece: tuple(chances[lang][piece] for lang in languages) for piece in vocabulary(model)}
+            sums[r["piece"], r["lang"]] += r["n"]
+        chances = sums / sums.sum(0)
+    return languages, dict(zip(names, map(tuple, chances.tolist()), strict=True))
 
 
 def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float, ...]]) -> DataFrame:
@@ -166,11 +224,11 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
     kind = f"document {docs.select(F.struct(*docs.columns)).schema[0].dataType.simpleString()}"
 
     def run(batches):
-        pieces = Pieces(table, len(languages))
+        score = Pieces(table, len(languages)).text_scores if languages else lambda texts: [None] * len(texts)
         for batch in batches:
             found, scores = [], []
-            for text in batch.column("text").to_pylist():
-                likelihoods = pieces.text_scores(text) if languages else None
+            groups = in_groups(batch.column("text").to_pylist())
+            for likelihoods in chain.from_iterable(map(score, groups)):
                 if likelihoods is None:
                     found.append(UNDETERMINED)
                     scores.append(0.0)
