@@ -213,15 +213,18 @@ def weekly_operations(spark: SparkSession, root: str, first: dt.date = FIRST_RUN
     cap = income_cap(spark, root)
     base = materialize(scoring.baseline(spark, root, cap=cap), "drift_baseline")
     # Deliveries of a request count once, by the earliest, also when a later one arrives in another week.
-    arrived = materialize(clean.first_delivery(read_raw(spark, root, "credit_requests")).drop("deliveries"), "arrived_requests")
-    rows, since = [], 0
-    for as_of in (first + dt.timedelta(weeks=i) for i in range(runs)):
-        until = utc_micros(as_of) + RUN_HOUR * 3_600_000_000
-        received = F.unix_micros("received_at")
-        scoring.run_scoring(spark, arrived.where((received >= since) & (received < until)), f"{out}/log", f"{out}/quarantine")
+    arrived = clean.first_delivery(read_raw(spark, root, "credit_requests")).drop("deliveries")
+    dates = [first + dt.timedelta(weeks=i) for i in range(runs)]
+    deadlines = [utc_micros(as_of) + RUN_HOUR * 3_600_000_000 for as_of in dates]
+    received = F.unix_micros("received_at")
+    # Stored by the check before which they arrive, so that each check reads its own requests only.
+    check = F.coalesce(*[F.when((received >= 0) & (received < until), i) for i, until in enumerate(deadlines)])
+    arrived = materialize(arrived.withColumn("check", check).where("check is not null"), "arrived_requests", ["check"])
+    rows = []
+    for i, (as_of, until) in enumerate(zip(dates, deadlines, strict=True)):
+        scoring.run_scoring(spark, arrived.where(F.col("check") == i).drop("check"), f"{out}/log", f"{out}/quarantine")
         log = scoring.read_log(spark, f"{out}/log").where(received < until)
         summary = monitor(base, current_side(log, cap, as_of), as_of, out)
         rows.append(summary.select("report_date", log.agg(F.count(F.lit(1))).scalar().alias("log_rows"), "current_rows",
                                    "drift_share", "dataset_drift"))
-        since = until
     return reduce(DataFrame.unionByName, rows)

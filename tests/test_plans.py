@@ -6,6 +6,7 @@ import os
 import re
 
 from riskloom.plans import features, scoring
+from riskloom.sources.tables import materialize
 
 
 def _plan(df) -> str:
@@ -32,3 +33,10 @@ def test_scoring_plan_has_no_python(spark, data_dir):
     plan = _plan(scoring.score_distinct(scoring.distinct_requests(raw)))
     assert "Python" not in plan
     assert_windows_partitioned(plan)
+
+
+def test_stored_rows_are_read_by_partition(spark):
+    stored = materialize(spark.range(10).selectExpr("id", "id % 2 as half"), "halves", ["half"])
+    half = stored.where("half = 1")
+    assert re.search(r"PartitionFilters: \[[^\]]*half", _plan(half))
+    assert sorted(map(tuple, half.collect())) == [(i, 1) for i in range(1, 10, 2)]
