@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import calibrate, explain
 from riskloom.operators import model as mdl
 from riskloom.operators.explain import tree_shapley
+from riskloom.operators.sampling import assign_folds
+from riskloom.plans import training
 
 FEATURES = ["income", "age", "avg_spend_90d", "total_late_payments", "current_bureau_score"]
 
@@ -58,6 +60,25 @@ def test_early_stopping_keeps_the_best_round(spark, tmp_path):
     assert mdl.predict(again, valid).exceptAll(mdl.predict(model, valid)).count() == 0
 
 
+def test_fold_rows_lie_in_few_parts(spark, monkeypatch):
+    """Parts follow the rows, not the partitions that a shuffle leaves: each costs tasks at every level of every tree."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        df = _data(spark)
+        few = training.cv_rows(df)
+        assert few.rdd.getNumPartitions() == 1
+        monkeypatch.setattr(training, "CV_PART_ROWS", 200)
+        assert training.cv_rows(df).rdd.getNumPartitions() == 3
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = assign_folds(df, "client_id", "target")
+    assert few.count() == 600 and few.select(expected.columns).exceptAll(expected).count() == 0
+
+
 def test_tree_shapley_adds_up(spark, tmp_path):
     df = _data(spark).withColumn("weight", F.lit(1.0))
     model = mdl.fit(df, 5, depth=3)
